@@ -108,7 +108,7 @@ def monthly_rainfall_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The daily series in SQL: one row per region-day, NaN read as null.
 DAILY_SERIES_SQL = """
 SELECT region, obs_date,
-       max(CASE WHEN isnan(rainfall_mm) THEN NULL ELSE rainfall_mm END) AS rainfall_mm
+       max(CASE WHEN NOT isfinite(rainfall_mm) AND NOT isinf(rainfall_mm) THEN NULL ELSE rainfall_mm END) AS rainfall_mm
 FROM daily_rain GROUP BY region, obs_date
 """
 
@@ -159,7 +159,7 @@ FROM t JOIN q USING (region)
 DAILY_SERIES_GAPS_SQL = """
 WITH d AS (
   SELECT region, obs_date, count(*) AS n,
-         count(CASE WHEN isnan(rainfall_mm) THEN NULL ELSE rainfall_mm END) AS nv
+         count(CASE WHEN NOT isfinite(rainfall_mm) AND NOT isinf(rainfall_mm) THEN NULL ELSE rainfall_mm END) AS nv
   FROM daily_rain GROUP BY region, obs_date)
 SELECT region, min(obs_date) AS first_date, max(obs_date) AS last_date,
        count(*) AS n_days,
