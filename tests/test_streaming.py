@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-
 from hazcast.operators import storms as T
 from hazcast.streaming import forecasts as SF
 from hazcast.streaming import grid as SG
