@@ -2,9 +2,9 @@
 
 Forecasts are re-issued by later correction runs. :func:`current_forecasts`
 keeps, per region and day, the row with the latest ``issued_at`` (ties to the
-larger ``run_id``). It partitions by region once; the per-region windows and
-roll-ups downstream reuse that partitioning. A region's rows are bounded by
-days times re-issues, so no task ever holds more than one region's calendar.
+larger ``run_id``), reducing each map partition's issues before the shuffle
+and then partitioning the current rows once by region; the per-region
+windows and roll-ups downstream reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -27,14 +27,15 @@ def current_forecasts(raw: DataFrame, keys: Sequence[str] = ("region",)) -> Data
     """One row per region and day: the latest issue wins; NaN probabilities become null."""
     keys = list(keys)
     rest = [c for c in FORECAST_COLUMNS if c not in (*keys, "obs_date")]
-    latest = (raw.select(*FORECAST_COLUMNS).repartition(*keys)
+    latest = (raw.select(*FORECAST_COLUMNS)
               .groupBy(*keys, "obs_date")
               .agg(F.max_by(F.struct(*rest), F.struct("issued_at", "run_id")).alias("w")))
     cols = [F.col(f"w.{c}").alias(c) for c in rest]
     out = latest.select(*keys, "obs_date", *cols)
     for c in PROB_COLUMNS.values():
         out = out.withColumn(c, nan_to_null(c))
-    return out.withColumn("rainfall_mm", nan_to_null("rainfall_mm")).select(*FORECAST_COLUMNS)
+    return (out.withColumn("rainfall_mm", nan_to_null("rainfall_mm")).select(*FORECAST_COLUMNS)
+            .repartition(*keys))
 
 
 def long_probs(current: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

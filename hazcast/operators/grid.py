@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazcast.functions.values import missing_rain
@@ -130,20 +130,29 @@ def file_profile(files: DataFrame, grid: DataFrame) -> DataFrame:
         "first_time", "last_time", F.coalesce(F.col("n_cells").cast("long"), zero).alias("n_cells"))
 
 
-def latest_cell_values(grid: DataFrame, files: DataFrame) -> DataFrame:
-    """Per cell and time step, the distinct rows of the newest file.
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """Per cell and time step, the distinct rows of the newest file among ``rows``.
 
-    Newest is the latest ``received_at``, ties to the larger ``file_id``.
-    One shuffle on the cell-time key serves both the choice and the
-    de-duplication, which needs the same clustering.
+    Newest is the latest ``received_at``, ties to the larger ``file_id``. The
+    distinct rows per cell collapse map-side (a set aggregate), so a file
+    ingested many times, or a cell covered by many files, never sends its
+    copies to one task; the set per cell is bounded by the distinct
+    (file, value) pairs covering it.
     """
+    cand = F.struct("received_at", "file_id", "rain")
+    per_cell = rows.groupBy("obs_time", "lat", "lon").agg(F.collect_set(cand).alias("_rows"))
+    newest = F.array_max(F.transform("_rows", lambda r: F.struct(r["received_at"], r["file_id"])))
+    kept = F.filter("_rows", lambda r: F.struct(r["received_at"], r["file_id"]) == newest)
+    return (per_cell.select("obs_time", "lat", "lon", F.explode(kept).alias("_r"))
+            .select(F.col("_r.file_id").alias("file_id"), "obs_time", "lat", "lon",
+                    F.col("_r.rain").alias("rain"), F.col("_r.received_at").alias("received_at")))
+
+
+def latest_cell_values(grid: DataFrame, files: DataFrame) -> DataFrame:
+    """Canonical rows of the given files reduced to the newest file per cell and time."""
     rows = of_files(grid, files, extra=["received_at"]).select(
         "file_id", "obs_time", "lat", "lon", missing_rain("rain").alias("rain"), "received_at")
-    cell = Window.partitionBy("obs_time", "lat", "lon")
-    newest = F.max(F.struct("received_at", "file_id")).over(cell)
-    kept = rows.withColumn("_newest", newest).where(
-        F.struct("received_at", "file_id") == F.col("_newest")).drop("_newest")
-    return kept.dropDuplicates(["file_id", "obs_time", "lat", "lon", "rain"])
+    return newest_rows(rows)
 
 
 def regional_series_from_cells(kept: DataFrame, regions: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Daily regional rainfall series: loading, validation, windows and labels.
 
 Partitioning: a series is keyed by ``(region, obs_date)``. :func:`daily_series`
-hash-partitions once on ``region``; the de-duplicating aggregate, every
-trailing window, the per-region percentile and monthly roll-ups then reuse
-that partitioning, so the whole feature chain costs one shuffle. A region's
-series holds one row per calendar day, so even a region with an outsized
-share of the data stays a few thousand rows per year in its task.
+collapses repeated rows with a map-side combined aggregate before the first
+shuffle, so copies of a file never pile up in one task, then hash-partitions
+the de-duplicated series once on ``region``; every trailing window, the
+per-region percentile and monthly roll-ups reuse that partitioning. A
+region's series holds one row per calendar day, so even a region with an
+outsized share of the data stays a few thousand rows per year in its task.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def daily_series(raw: DataFrame, keys: Sequence[str] = ("region",),
     """
     keys = list(keys)
     v = nan_to_null(F.col(value))
-    df = raw.select(*keys, "obs_date", v.alias(value)).repartition(*keys)
+    df = raw.select(*keys, "obs_date", v.alias(value))
     agg = df.groupBy(*keys, "obs_date").agg(
         F.max(value).alias("_hi"), F.min(value).alias("_lo"),
         F.count(value).alias("_nv"), F.count(F.lit(1)).alias("_n"))
@@ -41,7 +42,7 @@ def daily_series(raw: DataFrame, keys: Sequence[str] = ("region",),
                        *[F.concat(F.col(k).cast("string"), F.lit(" ")) for k in keys],
                        F.col("obs_date").cast("string"))
         out = F.when(conflict, F.raise_error(msg)).otherwise(F.col("_hi"))
-    return agg.select(*keys, "obs_date", out.cast("double").alias(value))
+    return agg.select(*keys, "obs_date", out.cast("double").alias(value)).repartition(*keys)
 
 
 def require_rows(df: DataFrame, what: str) -> DataFrame:
@@ -115,7 +116,7 @@ def series_gaps(raw: DataFrame, keys: Sequence[str] = ("region",)) -> DataFrame:
     """Per key: date range, dates present, absent days, missing values, repeats."""
     keys = list(keys)
     v = nan_to_null(F.col("rainfall_mm"))
-    per_day = (raw.select(*keys, "obs_date", v.alias("rainfall_mm")).repartition(*keys)
+    per_day = (raw.select(*keys, "obs_date", v.alias("rainfall_mm"))
                .groupBy(*keys, "obs_date")
                .agg(F.count(F.lit(1)).alias("_n"), F.count("rainfall_mm").alias("_nv")))
     return per_day.groupBy(*keys).agg(

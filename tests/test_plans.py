@@ -40,9 +40,13 @@ def test_plan_stays_in_the_jvm_and_parallel(spark, job):
             assert "Aggregate" in below, f"single-partition step over raw rows:\n{plan}"
 
 
-def test_series_chain_shuffles_once(spark):
+def test_series_chain_combines_before_its_shuffles(spark):
     plan = physical_plan(series.flood_labels(spark, tables_dir("sf0.001")))
-    assert plan.count("Exchange") == 1, plan
+    lines = [line.strip() for line in plan.splitlines()]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
+    assert len(exchanges) == 2, plan
+    below_raw = lines[exchanges[-1] + 1]
+    assert "HashAggregate" in below_raw and "partial_" in below_raw, plan
 
 
 def test_grid_scan_prunes_and_pushes_the_period(spark):
