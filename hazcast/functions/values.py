@@ -15,8 +15,8 @@ RAIN_FILL_VALUE = -999.0
 # A text number: optional sign, digits, optional decimal point and digits.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
-# A fix time: date, a space or 'T', then time of day to the second.
-FIX_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+# A fix time: date, a space or 'T', then time of day to the second (00-59).
+FIX_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 
 
 def _col(c: Column | str) -> Column:

@@ -139,7 +139,7 @@ SELECT sid, basin, fix_time, CAST(fix_time AS DATE) AS obs_date, lat_v AS lat, l
 FROM (
   SELECT sid, basin,
     CASE WHEN regexp_matches(trim(iso_time),
-              '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$')
+              '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-5][0-9]$')
          THEN try_strptime(replace(trim(iso_time), 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS fix_time,
     CASE WHEN regexp_matches(trim(lat), '^[+-]?[0-9]+(\.[0-9]+)?$')
          THEN CAST(trim(lat) AS DOUBLE) END AS lat_v,
@@ -159,7 +159,7 @@ STORM_FIX_REJECTS_SQL = r"""
 SELECT sid, iso_time, reason FROM (
   SELECT sid, iso_time,
     CASE WHEN NOT coalesce(regexp_matches(trim(iso_time),
-              '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$'), false)
+              '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-5][0-9]$'), false)
               OR try_strptime(replace(trim(iso_time), 'T', ' '), '%Y-%m-%d %H:%M:%S') IS NULL
          THEN 'bad_time'
          WHEN NOT coalesce(regexp_matches(trim(lat), '^[+-]?[0-9]+(\.[0-9]+)?$'), false)

@@ -51,15 +51,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.checkpoint`` at the session's checkpoint folder."""
+    """Point ``SparkContext.checkpoint`` at the session's checkpoint folder.
+
+    When the session names none, a ``checkpoints`` folder inside the working
+    folder (shared storage by the same rules) is used.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    folder = checkpoint_dir(spark)
-    if not folder:
-        raise RuntimeError(
-            "No shared checkpoint folder: set spark.checkpoint.dir (or "
-            f"{WORKSPACE_CONF}) to a folder every executor can reach")
+    folder = checkpoint_dir(spark) or workspace(spark) + "/checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir()
 
