@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from hazcast.functions.values import missing_rain
 from hazcast.operators.ranking import global_position
-from hazcast.operators.spatial import attach_boxes, region_boxes, size_checked_broadcast
+from hazcast.operators.spatial import (attach_boxes, region_boxes, size_checked_broadcast,
+                                       within_boxes)
 
 # Preferred name first, then the fallback, per variable.
 COORD_NAMES = {"lat": ("LATITUDE", "lat"), "lon": ("LONGITUDE", "lon"), "time": ("TIME", "time")}
@@ -148,10 +149,18 @@ def newest_rows(rows: DataFrame) -> DataFrame:
                     F.col("_r.rain").alias("rain"), F.col("_r.received_at").alias("received_at")))
 
 
-def latest_cell_values(grid: DataFrame, files: DataFrame) -> DataFrame:
-    """Canonical rows of the given files reduced to the newest file per cell and time."""
+def latest_cell_values(grid: DataFrame, files: DataFrame,
+                       regions: DataFrame | None = None) -> DataFrame:
+    """Canonical rows of the given files reduced to the newest file per cell and time.
+
+    With ``regions``, cells outside every rain box are dropped first (a
+    broadcast semi-join, before the shuffle); the newest-file choice is per
+    cell, so the cells that remain get the same rows.
+    """
     rows = of_files(grid, files, extra=["received_at"]).select(
         "file_id", "obs_time", "lat", "lon", missing_rain("rain").alias("rain"), "received_at")
+    if regions is not None:
+        rows = within_boxes(rows, region_boxes(regions, "rain"))
     return newest_rows(rows)
 
 

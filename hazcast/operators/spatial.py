@@ -49,6 +49,12 @@ def size_checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def _tiled(boxes: DataFrame, tile_deg: float, broadcast_rows: int) -> DataFrame:
+    tiles = tile_boxes(boxes, tile_deg).select(
+        "_ty", "_tx", "region", *[F.col(c).alias("_b_" + c) for c in BOX_COLUMNS])
+    return size_checked_broadcast(tiles, broadcast_rows)
+
+
 def attach_boxes(points: DataFrame, boxes: DataFrame, lat: str = "lat", lon: str = "lon",
                  tile_deg: float = DEFAULT_TILE_DEG,
                  broadcast_rows: int = BROADCAST_TILE_ROWS) -> DataFrame:
@@ -57,11 +63,25 @@ def attach_boxes(points: DataFrame, boxes: DataFrame, lat: str = "lat", lon: str
     Output: ``region`` followed by the point's columns. Points with a null
     coordinate match nothing.
     """
-    tiles = tile_boxes(boxes, tile_deg).select(
-        "_ty", "_tx", "region", *[F.col(c).alias("_b_" + c) for c in BOX_COLUMNS])
-    tiles = size_checked_broadcast(tiles, broadcast_rows)
+    tiles = _tiled(boxes, tile_deg, broadcast_rows)
     pts = (points.withColumn("_ty", _tile(F.col(lat), tile_deg))
            .withColumn("_tx", _tile(F.col(lon), tile_deg)))
     joined = pts.join(tiles, on=["_ty", "_tx"], how="inner")
     return (joined.where(in_box(F.col(lat), F.col(lon), prefix="_b_"))
             .select("region", *points.columns))
+
+
+def within_boxes(points: DataFrame, boxes: DataFrame, lat: str = "lat", lon: str = "lon",
+                 tile_deg: float = DEFAULT_TILE_DEG,
+                 broadcast_rows: int = BROADCAST_TILE_ROWS) -> DataFrame:
+    """Points inside at least one box, each kept once (a semi-join, no region column).
+
+    Used to drop points no region needs before an expensive shuffle.
+    """
+    tiles = _tiled(boxes, tile_deg, broadcast_rows)
+    pts = (points.withColumn("_ty", _tile(F.col(lat), tile_deg))
+           .withColumn("_tx", _tile(F.col(lon), tile_deg)))
+    cond = ((pts["_ty"] == tiles["_ty"]) & (pts["_tx"] == tiles["_tx"])
+            & (pts[lat] >= tiles["_b_lat_min"]) & (pts[lat] <= tiles["_b_lat_max"])
+            & (pts[lon] >= tiles["_b_lon_min"]) & (pts[lon] <= tiles["_b_lon_max"]))
+    return pts.join(tiles, on=cond, how="left_semi").select(*points.columns)

@@ -107,8 +107,10 @@ def upsert_regional_series(spark: SparkSession, tables_dir: str,
     obs_time); rerunning with no new file leaves it unchanged.
     """
     files = G.usable_files(tables.grid_files(spark, tables_dir), folder)
-    kept = G.latest_cell_values(tables.rain_grid(spark, tables_dir).select(*G.GRID_COLUMNS), files)
-    rows = G.regional_series_from_cells(kept, tables.regions(spark, tables_dir))
+    regions = tables.regions(spark, tables_dir)
+    kept = G.latest_cell_values(tables.rain_grid(spark, tables_dir).select(*G.GRID_COLUMNS), files,
+                                regions)
+    rows = G.regional_series_from_cells(kept, regions)
     path = job_folder(spark, tables_dir, "regional_series")
     return upsert_partitioned(rows, path, keys=["region", "obs_time"], order=["last_received"],
                               partition_col=("year", F.year("obs_time")), new_wins=True)
