@@ -18,12 +18,15 @@ from pyspark.sql import SparkSession
 WORKSPACE_CONF = "hazcast.workspace"
 
 # Settings every job relies on: adaptive execution (runtime join choice,
-# partition coalescing, skew splitting), zone-less timestamps read as
-# written, and UTC for any zone-aware conversion.
+# partition coalescing toward ~128 MB shuffle partitions, skew splitting),
+# scan splits of 256 MB, UTC for any zone-aware conversion, Arrow transfer
+# for the few Python steps.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }

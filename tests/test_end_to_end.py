@@ -45,3 +45,14 @@ def test_command_line_lists_and_runs_a_job(spark, tmp_path, capsys):
     out = str(tmp_path / "labels")
     main(["flood_labels", tables_dir("sf0.001"), out, "--format", "csv"])
     assert spark.read.option("header", "true").csv(out).count() > 0
+
+
+def test_dashboard_refresh_writes_its_side_tables(spark):
+    folder = tables_dir("sf0.001")
+    outlook = forecasts.risk_dashboard_refresh(spark, folder)
+    assert outlook.count() == 2 * forecasts.current(spark, folder).select("region").distinct().count()
+    side = job_folder(spark, folder, "dashboard", str(forecasts.DEFAULT_AS_OF.year))
+    daily = spark.read.parquet(side + "/daily_risk_series")
+    assert daily.count() == forecasts.daily_risk_series(spark, folder).count()
+    assert spark.read.parquet(side + "/risk_calendar").count() > 0
+    assert spark.read.parquet(side + "/monthly_risk_series").count() > 0
