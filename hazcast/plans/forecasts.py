@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazcast.functions.values import month_start
 from hazcast.operators import delivery as D
 from hazcast.operators import forecasts as FC
 from hazcast.operators import metrics as MT
