@@ -54,3 +54,24 @@ def test_grid_scan_prunes_and_pushes_the_period(spark):
     scan = [line for line in plan.splitlines() if "rain_grid.parquet" in line][0]
     assert "obs_time" in scan and "ReadSchema: struct<file_id:bigint,obs_time:timestamp_ntz" in scan
     assert "PushedFilters: [IsNotNull(obs_time), GreaterThanOrEqual(obs_time" in scan
+
+
+def _combines_before_shuffle(plan: str, marker: str) -> bool:
+    """Some exchange sits directly on a partial aggregate whose line contains ``marker``."""
+    lines = [line.strip() for line in plan.splitlines()]
+    return any("Exchange" in line and i + 1 < len(lines) and "partial_" in lines[i + 1]
+               and marker in lines[i + 1] for i, line in enumerate(lines))
+
+
+def test_forecast_merge_combines_issues_before_its_shuffle(spark):
+    plan = physical_plan(forecasts.current(spark, tables_dir("sf0.001")))
+    assert _combines_before_shuffle(plan, "max_by"), plan
+
+
+def test_newest_file_per_cell_combines_copies_before_its_shuffle(spark):
+    from hazcast.operators import grid as G
+    from hazcast.sources import tables
+    folder = tables_dir("sf0.001")
+    files = G.usable_files(tables.grid_files(spark, folder), grid.GRID_FOLDER)
+    kept = G.latest_cell_values(tables.rain_grid(spark, folder).select(*G.GRID_COLUMNS), files)
+    assert _combines_before_shuffle(physical_plan(kept), "collect_set"), physical_plan(kept)
