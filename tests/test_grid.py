@@ -88,3 +88,20 @@ def test_hash_rank_is_a_permutation_per_group_and_stable(spark):
     assert a == b
     for g in range(3):
         assert sorted(v for (gg, _), v in a.items() if gg == g) == list(range(1, 1001))
+
+
+def test_jobs_fail_when_the_folder_has_no_grid_file(spark):
+    folder = tables_dir("sf0.001")
+    with pytest.raises(ValueError, match="no grid file"):
+        P.list_grid_files(spark, folder, folder="/archive/none")
+    with pytest.raises(ValueError, match="no usable grid file"):
+        P.grid_to_daily_series(spark, folder, folder="/archive/none")
+
+
+def test_unrecognised_rain_files_are_quarantined(spark):
+    from hazcast.session import job_folder
+    folder = tables_dir("sf0.01")
+    rows = P.ingest_grid_files(spark, folder)
+    assert rows.where(F.col("file_id") == 1008).count() == 0
+    quarantine = spark.read.parquet(job_folder(spark, folder, "grid", "quarantine")).collect()
+    assert [(r.file_id, r.reason) for r in quarantine] == [(1008, "no recognised rain variable")]
