@@ -76,9 +76,19 @@ def rejected_files(files: DataFrame, folder: str) -> DataFrame:
             .select("file_id", "path", F.lit(UNUSABLE_REASON).alias("reason")))
 
 
-def of_files(grid: DataFrame, files: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Grid rows of the given files (broadcast when the listing is small)."""
-    side = size_checked_broadcast(files.select("file_id", *extra), BROADCAST_FILE_ROWS)
+def file_side(files: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The file listing as a join side, broadcast when small."""
+    return size_checked_broadcast(files.select("file_id", *extra), BROADCAST_FILE_ROWS)
+
+
+def of_files(grid: DataFrame, files: DataFrame, extra: Sequence[str] = (),
+             side: DataFrame | None = None) -> DataFrame:
+    """Grid rows of the given files (broadcast when the listing is small).
+
+    ``side`` (from :func:`file_side` with the same ``extra``) can be reused
+    across many calls.
+    """
+    side = side if side is not None else file_side(files, extra)
     how = "inner" if extra else "left_semi"
     return grid.join(side, on="file_id", how=how)
 
@@ -164,9 +174,14 @@ def latest_cell_values(grid: DataFrame, files: DataFrame,
     return newest_rows(rows)
 
 
-def regional_series_from_cells(kept: DataFrame, regions: DataFrame) -> DataFrame:
-    """Per region and time step: mean of kept values, cells with a value, newest file."""
-    clipped = clip_regions(kept, regions)
+def regional_series_from_cells(kept: DataFrame, regions: DataFrame | None,
+                               tiles: DataFrame | None = None) -> DataFrame:
+    """Per region and time step: mean of kept values, cells with a value, newest file.
+
+    ``tiles`` (prepared rain-box tiles) replaces ``regions`` when reused.
+    """
+    clipped = (attach_boxes(kept, None, tiles=tiles) if tiles is not None
+               else clip_regions(kept, regions))
     return clipped.groupBy("region", "obs_time").agg(
         F.avg("rain").alias("rainfall_mm"), F.count("rain").alias("n_cells"),
         F.max("received_at").alias("last_received"))

@@ -49,21 +49,26 @@ def size_checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def _tiled(boxes: DataFrame, tile_deg: float, broadcast_rows: int) -> DataFrame:
+def prepared_tiles(boxes: DataFrame, tile_deg: float = DEFAULT_TILE_DEG,
+                   broadcast_rows: int = BROADCAST_TILE_ROWS) -> DataFrame:
+    """The tiled box table, broadcast when small; reusable across many joins."""
     tiles = tile_boxes(boxes, tile_deg).select(
         "_ty", "_tx", "region", *[F.col(c).alias("_b_" + c) for c in BOX_COLUMNS])
     return size_checked_broadcast(tiles, broadcast_rows)
 
 
-def attach_boxes(points: DataFrame, boxes: DataFrame, lat: str = "lat", lon: str = "lon",
+def attach_boxes(points: DataFrame, boxes: DataFrame | None, lat: str = "lat", lon: str = "lon",
                  tile_deg: float = DEFAULT_TILE_DEG,
-                 broadcast_rows: int = BROADCAST_TILE_ROWS) -> DataFrame:
+                 broadcast_rows: int = BROADCAST_TILE_ROWS,
+                 tiles: DataFrame | None = None) -> DataFrame:
     """Every (point, region) pair whose box contains the point, ends included.
 
     Output: ``region`` followed by the point's columns. Points with a null
-    coordinate match nothing.
+    coordinate match nothing. ``tiles`` (from :func:`prepared_tiles` with
+    the same ``tile_deg``) replaces ``boxes`` when a stream joins the same
+    boxes batch after batch.
     """
-    tiles = _tiled(boxes, tile_deg, broadcast_rows)
+    tiles = tiles if tiles is not None else prepared_tiles(boxes, tile_deg, broadcast_rows)
     pts = (points.withColumn("_ty", _tile(F.col(lat), tile_deg))
            .withColumn("_tx", _tile(F.col(lon), tile_deg)))
     joined = pts.join(tiles, on=["_ty", "_tx"], how="inner")
@@ -78,7 +83,7 @@ def within_boxes(points: DataFrame, boxes: DataFrame, lat: str = "lat", lon: str
 
     Used to drop points no region needs before an expensive shuffle.
     """
-    tiles = _tiled(boxes, tile_deg, broadcast_rows)
+    tiles = prepared_tiles(boxes, tile_deg, broadcast_rows)
     pts = (points.withColumn("_ty", _tile(F.col(lat), tile_deg))
            .withColumn("_tx", _tile(F.col(lon), tile_deg)))
     cond = ((pts["_ty"] == tiles["_ty"]) & (pts["_tx"] == tiles["_tx"])
