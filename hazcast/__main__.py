@@ -28,8 +28,10 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"] and fn.__doc__:
+            params = list(inspect.signature(fn).parameters.values())
+            runnable = (len(params) >= 2 and [p.name for p in params[:2]] == ["spark", "tables_dir"]
+                        and all(p.default is not inspect.Parameter.empty for p in params[2:]))
+            if runnable and fn.__doc__:
                 found[name] = fn
     return found
 
