@@ -20,7 +20,7 @@ WORKSPACE_CONF = "hazcast.workspace"
 # Settings every job relies on: adaptive execution (runtime join choice,
 # partition coalescing toward ~128 MB shuffle partitions, skew splitting),
 # scan splits of 256 MB, UTC for any zone-aware conversion, Arrow transfer
-# for the few Python steps.
+# for the few Python steps, and no web UI (batch jobs open no extra port).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -29,6 +29,7 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.ui.enabled": "false",
 }
 
 
