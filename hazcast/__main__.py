@@ -3,6 +3,8 @@
     python -m hazcast JOB TABLES_DIR OUTPUT [--format parquet|csv] [--as-of YYYY-MM-DD]
     python -m hazcast --list
 
+The output folder must not exist yet; nothing already there is replaced.
+
 The session comes from ``spark-submit`` settings (master, checkpoint folder,
 ``hazcast.workspace``); only the recommended SQL settings are added.
 """
@@ -57,7 +59,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.as_of and "as_of" in inspect.signature(fn).parameters:
         kwargs["as_of"] = args.as_of
     spark = build_session()
-    write_table(fn(spark, args.tables_dir, **kwargs), args.output, fmt=args.format)
+    write_table(fn(spark, args.tables_dir, **kwargs), args.output, fmt=args.format,
+                mode="errorifexists")
     return 0
 
 

@@ -1,5 +1,7 @@
 """End-to-end runs: delivery of pending alerts, and train, score, alert, summarise."""
 
+# Track fixes, forecasts and alerts built in these tests are made up for the tests.
+
 import os
 
 from hazcast.__main__ import jobs, main

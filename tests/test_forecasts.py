@@ -1,3 +1,5 @@
+# Track fixes, forecasts and alerts built in these tests are made up for the tests.
+
 import datetime as dt
 
 import pytest

@@ -1,5 +1,7 @@
 """Streaming jobs on files the tests land themselves, including stop and resume."""
 
+# Track fixes, forecasts and alerts built in these tests are made up for the tests.
+
 import datetime as dt
 
 from hazcast.operators import storms as T
