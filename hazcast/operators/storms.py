@@ -41,8 +41,9 @@ def require_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def parse_tracks(raw: DataFrame, required: Sequence[str] = REQUIRED_STORM_COLUMNS) -> DataFrame:
     """Raw text plus typed ``fix_time``, ``lat_v``, ``lon_v``, ``wind_v``, ``pres_v``."""
     df = require_columns(trim_headers(raw), required)
+    extra = [c for c in required if c not in REQUIRED_STORM_COLUMNS]
     return df.select(
-        "sid", "basin", "iso_time", "lat", "lon",
+        "sid", "basin", "iso_time", "lat", "lon", *extra,
         parse_time_lenient("iso_time").alias("fix_time"),
         parse_number_lenient("lat").alias("lat_v"),
         parse_number_lenient("lon").alias("lon_v"),
@@ -105,6 +106,24 @@ def attach_storms(days: DataFrame, summary: DataFrame, keys: Sequence[str] = ("r
             .drop("_w", "_p", "_nf"))
 
 
+def season_profile(raw: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per region and storm season: fixes, storms, storm days and extremes in its storm box.
+
+    Counts use fixes whose time parses; ``max_wind`` and ``min_pressure`` use
+    actual readings only (no defaults), null when a season has none.
+    """
+    p = parse_tracks(raw, (*REQUIRED_STORM_COLUMNS, "season"))
+    fixes = p.where(F.col("fix_time").isNotNull()).select(
+        "sid", parse_number_lenient("season").cast("int").alias("season"),
+        day_of("fix_time").alias("obs_date"), F.col("lat_v").alias("lat"),
+        F.col("lon_v").alias("lon"), F.col("wind_v").alias("wind"), F.col("pres_v").alias("pressure"))
+    inside = attach_boxes(fixes, region_boxes(regions, "storm"))
+    return inside.groupBy("region", "season").agg(
+        F.count(F.lit(1)).alias("n_fixes"), F.count_distinct("sid").alias("n_storms"),
+        F.count_distinct("obs_date").alias("storm_days"),
+        F.max("wind").alias("max_wind"), F.min("pressure").alias("min_pressure"))
+
+
 def regional_storm_days(days: DataFrame, fixes: DataFrame, regions: DataFrame,
                         flag: str = "cyclone_day") -> DataFrame:
     """Storm wind, pressure and flag from fixes inside each region's storm box."""

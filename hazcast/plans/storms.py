@@ -71,6 +71,14 @@ def daily_storm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _regional_storm_days(spark, tables_dir, days).select("region", "obs_date", "wind", "pressure")
 
 
+def region_storm_season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and storm season: fixes, storms, storm days and extremes in its storm box.
+
+    Shows before training whether a region has any storm-day label at all.
+    """
+    return T.season_profile(tables.storm_fixes(spark, tables_dir), tables.regions(spark, tables_dir))
+
+
 CYCLONE_TABLE_COLUMNS = ["region", "obs_date", "rainfall_mm", "rain_3d", "rain_7d", "rain_10d",
                          "wind", "pressure", "cyclone_day"]
 
@@ -247,3 +255,27 @@ SELECT d.region, d.obs_date, d.rainfall_mm, d.rain_3d, d.rain_7d, d.rain_10d, d.
        CAST(g.region IS NOT NULL AS INTEGER) AS cyclone_flag
 FROM d LEFT JOIN g USING (region, obs_date)
 """
+
+REGION_STORM_SEASON_SUMMARY_SQL = r"""
+WITH p AS (
+  SELECT sid,
+    CASE WHEN regexp_matches(trim(season), '^[+-]?[0-9]+(\.[0-9]+)?$')
+         THEN CAST(CAST(trim(season) AS DOUBLE) AS INTEGER) END AS season,
+    CASE WHEN regexp_matches(trim(iso_time),
+              '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-5][0-9]$')
+         THEN try_strptime(replace(trim(iso_time), 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS fix_time,
+    CASE WHEN regexp_matches(trim(lat), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN CAST(trim(lat) AS DOUBLE) END AS lat,
+    CASE WHEN regexp_matches(trim(lon), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN CAST(trim(lon) AS DOUBLE) END AS lon,
+    CASE WHEN regexp_matches(trim(wmo_wind), '^[+-]?[0-9]+(\.[0-9]+)?$')
+         THEN CAST(trim(wmo_wind) AS DOUBLE) END AS wind,
+    CASE WHEN regexp_matches(trim(wmo_pres), '^[+-]?[0-9]+(\.[0-9]+)?$')
+         THEN CAST(trim(wmo_pres) AS DOUBLE) END AS pressure
+  FROM storm_fixes),
+b AS (SELECT DISTINCT region, lat_min, lat_max, lon_min, lon_max FROM regions WHERE kind = 'storm')
+SELECT b.region, p.season, count(*) AS n_fixes, count(DISTINCT p.sid) AS n_storms,
+       count(DISTINCT CAST(p.fix_time AS DATE)) AS storm_days, max(p.wind) AS max_wind,
+       min(p.pressure) AS min_pressure
+FROM p JOIN b ON p.lat BETWEEN b.lat_min AND b.lat_max AND p.lon BETWEEN b.lon_min AND b.lon_max
+WHERE p.fix_time IS NOT NULL
+GROUP BY b.region, p.season
+"""

@@ -21,11 +21,12 @@ SQL_CASES = [
     (P.cyclone_training_table, P.CYCLONE_TRAINING_TABLE_SQL),
     (P.scoring_features, P.SCORING_FEATURES_SQL),
     (P.scoring_features_clipped, P.SCORING_FEATURES_CLIPPED_SQL),
+    (P.region_storm_season_summary, P.REGION_STORM_SEASON_SUMMARY_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[j.__name__ for j, _ in SQL_CASES])
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.1"])
 def test_storm_jobs_match_sql(spark, job, sql, scale):
     folder = tables_dir(scale)
     compare_with_sql(job(spark, folder), sql, folder)
