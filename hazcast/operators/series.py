@@ -42,7 +42,8 @@ def daily_series(raw: DataFrame, keys: Sequence[str] = ("region",),
                        *[F.concat(F.col(k).cast("string"), F.lit(" ")) for k in keys],
                        F.col("obs_date").cast("string"))
         out = F.when(conflict, F.raise_error(msg)).otherwise(F.col("_hi"))
-    return agg.select(*keys, "obs_date", out.cast("double").alias(value)).repartition(*keys)
+    series = agg.select(*keys, "obs_date", out.cast("double").alias(value))
+    return series.repartition(*keys) if keys else series
 
 
 def require_rows(df: DataFrame, what: str) -> DataFrame:
