@@ -92,3 +92,18 @@ def test_days_without_fix_get_defaults_and_each_day_once(spark):
         "lon double, wind double, pressure double")
     out = sorted(T.attach_storms(days, T.daily_summary(fx), keys=()).collect())
     assert [(r.wind, r.pressure, r.cyclone_day) for r in out] == [(0.0, 1013.0, 0), (42.0, 990.0, 1)]
+
+
+def test_semi_join_keeps_exactly_the_points_some_box_holds(spark):
+    regions = spark.createDataFrame(
+        [("A", "rain", 10.0, 10.5, 70.0, 70.5), ("B", "rain", 10.25, 11.75, 70.25, 72.0),
+         ("C", "rain", -1.0, -0.5, 179.0, 179.5)],
+        "region string, kind string, lat_min double, lat_max double, lon_min double, lon_max double")
+    pts = spark.createDataFrame(
+        [(i, 9.75 + 0.25 * (i % 9), 69.75 + 0.25 * (i // 9)) for i in range(90)]
+        + [(100, None, 70.0), (101, -0.5, 179.5), (102, -0.75, 180.0)],
+        "id int, lat double, lon double")
+    boxes = SP.region_boxes(regions, "rain")
+    kept = sorted(r.id for r in SP.within_boxes(pts, boxes).collect())
+    joined = sorted({r.id for r in SP.attach_boxes(pts, boxes).collect()})
+    assert kept == joined and 101 in kept and 100 not in kept and 102 not in kept
