@@ -6,13 +6,11 @@ return the columns of documents; the last adds each document's shard.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazcast.llm import decontamination, jaccard_join, language_id, mixing, sharding
-from hazcast.session import ensure_checkpoint_dir
+from hazcast.llm.links import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +61,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents; stage results are kept in the checkpoint folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    ensure_checkpoint_dir(spark)
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    folder = new_folder(spark)
     for place, (_, stage) in enumerate(STAGES):
         stored = f"{folder}/{place}"
         stage(spark, docs, sf_dir).write.parquet(stored)

@@ -28,13 +28,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazcast.llm.links import connected_components, local_labels, pair_cells, whole_groups
+from hazcast.llm.links import connected_components, local_labels, new_folder, pair_cells, whole_groups
 from hazcast.session import ensure_checkpoint_dir
 
 COSINE = 0.95
 RECALL = 0.98
 WIDTH = 2.0
-SMALL_BUCKET = 64
+SMALL_BUCKET = 256
 CELL_ROWS = 128
 
 
@@ -111,26 +111,26 @@ def _brute_force(cosine: float):
     return run
 
 
-def _gather(vectors: DataFrame, size: int, rows: int, cosine: float, recall: float) -> DataFrame:
-    """Edges a, b between vectors that may be linked."""
+def _gather(vectors: DataFrame, size: int, rows: int, cosine: float, recall: float, edges: str) -> None:
+    """Write edges a, b between vectors that may be linked to the folder edges."""
     lines, tables = table_sizes(rows, cosine, recall)
     open_ = vectors.select("node", "vector").mapInArrow(_hash(lines, tables, size), "node long, path long").checkpoint()
-    edges = None
+    rounds = 0
     reach = math.cos(2 * math.acos(cosine))
-    while edges is None or not open_.isEmpty():
+    while not rounds or not open_.isEmpty():
         buckets = open_.groupBy("path").agg(F.count("*").alias("n"), F.min("node").alias("leader")).where("n > 1").checkpoint()
         met = open_.join(buckets, "path").join(vectors, "node").checkpoint()
         small = (met.where(F.col("n") <= SMALL_BUCKET).select("path", "node", "vector")
                  .repartition("path").sortWithinPartitions("path").mapInArrow(_brute_force(cosine), "a long, b long"))
         leaders = (buckets.where(F.col("n") > SMALL_BUCKET).select("path", F.col("leader").alias("node"))
-                   .join(vectors, "node").select("path", F.col("vector").alias("lead")).checkpoint())
+                   .join(vectors, "node").select("path", F.col("vector").alias("lead")))
         dot = F.aggregate(F.zip_with("vector", "lead", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
         large = (met.where(F.col("n") > SMALL_BUCKET).join(leaders, "path").where("node <> leader")
                  .select("path", "node", "leader", dot.alias("near")).checkpoint())
-        found = small.union(large.where(F.col("near") >= reach - 1e-9).select("node", "leader")).distinct().checkpoint()
-        edges = found if edges is None else edges.union(found)
+        near = large.where(F.col("near") >= reach - 1e-9).select("node", "leader")
+        small.union(near).distinct().write.mode("append").parquet(edges)
         open_ = large.where(F.col("near") < cosine).select("node", "path")
-    return edges
+        rounds += 1
 
 
 def _compare(cosine: float):
@@ -165,11 +165,12 @@ def near_duplicates(embeddings: DataFrame, cosine: float = COSINE, recall: float
             .select("vec_id", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")).alias("node"), "vector"))
     classes = (rows.where("node IS NOT NULL").groupBy("node")
                .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least"), F.first("vector").alias("vector")).checkpoint())
-    edges = embeddings.sparkSession.createDataFrame([], "a long, b long")
+    spark, edges = embeddings.sparkSession, new_folder(embeddings.sparkSession)
+    spark.createDataFrame([], "a long, b long").write.parquet(edges)
     for size, count in classes.groupBy(F.size("vector")).count().collect():
         own = classes.where(F.size("vector") == size).select("node", "vector")
-        edges = edges.union(_gather(own, size, count, cosine, recall))
-    members = connected_components(edges).join(classes, "node").select("node", "component", "copies", "vector")
+        _gather(own, size, count, cosine, recall, edges)
+    members = connected_components(spark.read.schema("a long, b long").parquet(edges)).join(classes, "node").select("node", "component", "copies", "vector")
     checked = (pair_cells(members, "component", "node", CELL_ROWS)
                .select("cell", "node", "copies", "block", "across", "vector")
                .repartition("cell").sortWithinPartitions("cell")

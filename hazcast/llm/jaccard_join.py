@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazcast.llm.links import connected_components, local_labels, pair_cells, whole_groups
+from hazcast.llm.links import connected_components, local_labels, new_folder, pair_cells, whole_groups
 from hazcast.llm.textbytes import mixed, row_sums, shingles_of, text_blocks, words_of
 from hazcast.session import ensure_checkpoint_dir
 
@@ -39,12 +39,12 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 TOKENS = 32
-SMALL_BUCKET = 64
+SMALL_BUCKET = 256
 CELL_ROWS = 128
 # Shares of equal min-hashes: enough to gather two sets for the exact check,
 # and enough for one set to stand for the other in a large bucket.
 GATHER = 0.5
-CLOSE = 0.9
+CLOSE = 0.8
 
 _SEEDS = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -107,9 +107,9 @@ def _brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _gather(sets: DataFrame, runs: int) -> DataFrame:
     """Edges a, b between sets that may be similar."""
-    edges = None
+    edges, levels = new_folder(sets.sparkSession), 0
     open_ = sets.select("node", "tokens", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs))).alias("path"))
-    while edges is None or not open_.isEmpty():
+    while not levels or not open_.isEmpty():
         first = F.pmod(F.xxhash64("path"), F.lit(TOKENS)).cast("int")
         second = F.pmod(F.xxhash64("path", F.lit("second")), F.lit(4 * TOKENS)).cast("int")  # one in four is a token
         token = F.explode(F.array_distinct(F.filter(F.array(first, second), lambda i: i < TOKENS)))
@@ -121,15 +121,15 @@ def _gather(sets: DataFrame, runs: int) -> DataFrame:
         small = (met.where(F.col("n") <= SMALL_BUCKET).select("path", "node", "tokens")
                  .repartition("path").sortWithinPartitions("path").mapInArrow(_brute_force, "a long, b long"))
         leaders = (buckets.where(F.col("n") > SMALL_BUCKET).select("path", F.col("leader").alias("node"))
-                   .join(sets, "node").select("path", F.col("tokens").alias("lead")).checkpoint())
+                   .join(sets, "node").select("path", F.col("tokens").alias("lead")))
         same = F.size(F.filter(F.sequence(F.lit(0), F.lit(TOKENS - 1)), lambda i: F.col("tokens")[i] == F.col("lead")[i]))
         large = (met.where(F.col("n") > SMALL_BUCKET).join(leaders, "path")
                  .select("path", "node", "tokens", "leader", same.alias("same")).checkpoint())
-        found = small.union(large.where((F.col("same") >= GATHER * TOKENS) & (F.col("node") != F.col("leader")))
-                            .select("node", "leader")).distinct().checkpoint()
-        edges = found if edges is None else edges.union(found)
+        near = large.where((F.col("same") >= GATHER * TOKENS) & (F.col("node") != F.col("leader"))).select("node", "leader")
+        small.union(near).distinct().write.mode("append").parquet(edges)
+        levels += 1
         open_ = large.where((F.col("same") < CLOSE * TOKENS) & (F.col("node") != F.col("leader"))).select("node", "tokens", "path")
-    return edges
+    return sets.sparkSession.read.schema("a long, b long").parquet(edges)
 
 
 def _compare(words: int, similarity: float):

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazcast.session import ensure_checkpoint_dir
 
 
+def new_folder(spark: SparkSession) -> str:
+    """A folder of its own for a table that is written in parts, beside the checkpoints."""
+    ensure_checkpoint_dir(spark)
+    return f"{spark.sparkContext.getCheckpointDir()}/parts-{uuid.uuid4().hex}"
+
+
 def _mirrored(node: str) -> Column:
     """The id with its bits reversed: its own inverse, and out of id order."""
     return F.conv(F.reverse(F.lpad(F.bin(node), 64, "0")), 2, -10).cast("long")
