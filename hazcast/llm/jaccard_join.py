@@ -4,8 +4,8 @@ Each text is the set of its five-word shingles; two texts are linked when
 their sets have a Jaccard similarity of 0.8 or more. Sets are sampled by
 32 min-hashes, the tokens of the search. Every run splits all sets on a
 sampled token: sets that share it stay together. Buckets that are still large
-are split again on further tokens, one and a quarter on average, so that a
-similar pair survives a split as often as it is lost. Small buckets are
+are split again on further tokens, along two paths, so that a pair at the
+threshold is expected to stay together on one of them. Small buckets are
 compared by brute force. Runs repeat until a pair of the threshold's
 similarity is found with the target recall.
 
@@ -110,11 +110,11 @@ def _gather(sets: DataFrame, runs: int) -> DataFrame:
     edges, levels = new_folder(sets.sparkSession), 0
     open_ = sets.select("node", "tokens", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs))).alias("path"))
     while not levels or not open_.isEmpty():
-        first = F.pmod(F.xxhash64("path"), F.lit(TOKENS)).cast("int")
-        second = F.pmod(F.xxhash64("path", F.lit("second")), F.lit(4 * TOKENS)).cast("int")  # one in four is a token
-        token = F.explode(F.array_distinct(F.filter(F.array(first, second), lambda i: i < TOKENS)))
-        split = (open_.withColumn("token", token)
-                 .withColumn("path", F.xxhash64("path", "token", F.col("tokens")[F.col("token")])).drop("token"))
+        # Further splits take three tokens at once, in two ways: of a pair at 0.8, half of the splits keep it.
+        ways, tokens = (2, 3) if levels else (1, 1)
+        picked = [F.col("tokens")[F.pmod(F.xxhash64("path", "way", F.lit(k)), F.lit(TOKENS)).cast("int")] for k in range(tokens)]
+        split = (open_.withColumn("way", F.explode(F.sequence(F.lit(1), F.lit(ways))))
+                 .withColumn("path", F.xxhash64("path", "way", *picked)).drop("way"))
         buckets = (split.groupBy("path").agg(F.count("*").alias("n"), F.min("node").alias("leader"))
                    .where("n > 1").checkpoint())
         met = (split.select("path", "node").join(buckets, "path").join(sets, "node").checkpoint())
