@@ -117,18 +117,19 @@ def _gather(sets: DataFrame, runs: int) -> DataFrame:
                  .withColumn("path", F.xxhash64("path", "way", *picked)).drop("way"))
         buckets = (split.groupBy("path").agg(F.count("*").alias("n"), F.min("node").alias("leader"))
                    .where("n > 1").checkpoint())
-        met = (split.select("path", "node").join(buckets, "path").join(sets, "node").checkpoint())
-        small = (met.where(F.col("n") <= SMALL_BUCKET).select("path", "node", "tokens")
+        met = split.select("path", "node").join(buckets, "path").checkpoint()
+        small = (met.where(F.col("n") <= SMALL_BUCKET).join(sets, "node").select("path", "node", "tokens")
                  .repartition("path").sortWithinPartitions("path").mapInArrow(_brute_force, "a long, b long"))
         leaders = (buckets.where(F.col("n") > SMALL_BUCKET).select("path", F.col("leader").alias("node"))
                    .join(sets, "node").select("path", F.col("tokens").alias("lead")))
         same = F.size(F.filter(F.sequence(F.lit(0), F.lit(TOKENS - 1)), lambda i: F.col("tokens")[i] == F.col("lead")[i]))
-        large = (met.where(F.col("n") > SMALL_BUCKET).join(leaders, "path")
-                 .select("path", "node", "tokens", "leader", same.alias("same")).checkpoint())
+        large = (met.where(F.col("n") > SMALL_BUCKET).join(sets, "node").join(leaders, "path")
+                 .select("path", "node", "leader", same.alias("same")).checkpoint())
         near = large.where((F.col("same") >= GATHER * TOKENS) & (F.col("node") != F.col("leader"))).select("node", "leader")
         small.union(near).distinct().write.mode("append").parquet(edges)
         levels += 1
-        open_ = large.where((F.col("same") < CLOSE * TOKENS) & (F.col("node") != F.col("leader"))).select("node", "tokens", "path")
+        open_ = large.where((F.col("same") < CLOSE * TOKENS) & (F.col("node") != F.col("leader")))
+        open_ = open_.select("node", "path").join(sets, "node")
     return sets.sparkSession.read.schema("a long, b long").parquet(edges)
 
 

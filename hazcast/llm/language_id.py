@@ -15,7 +15,7 @@ byte.
 Defined results: texts that are null or hold no letter are ``und`` with score
 0. Other texts get a learned language; equal code lengths go to the
 alphabetically first. Repeated rows and null ids give one row each, as in the
-input. Training without any labelled text is an error.
+input. Without any labelled text no language is known, and all is ``und``.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ def fit(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE,
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("No labelled text to learn languages from")
+        return ContextModel([], *[np.empty(0)] * 3)
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items()
                            for x in (lang, min(1.0, rows_per_language / n))])
     picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
@@ -208,10 +208,13 @@ def identify(docs: DataFrame, model: ContextModel, keep: list[str]) -> DataFrame
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
-            bits = code_lengths(model, batch.column(len(keep)))
+            if model.languages:
+                bits = code_lengths(model, batch.column(len(keep)))
+            else:
+                bits = np.zeros((batch.num_rows, 1))
             best = bits.argmin(1)
             chance = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
-            lettered = batch.column(len(keep) + 1).to_numpy(zero_copy_only=False).astype(bool)
+            lettered = batch.column(len(keep) + 1).to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:len(keep)], pa.array(names[np.where(lettered, best, -1)], pa.string()),
                  pa.array(np.where(lettered, chance, 0.0))], [f.name for f in schema])
