@@ -36,7 +36,7 @@ ORDER = 3
 # Bounds of the fit: labelled rows read per language, and costs kept
 # (contexts x symbols x languages, four bytes each).
 ROWS_PER_LANGUAGE = 20_000
-MAX_COSTS = 16_000_000
+MAX_COSTS = 4_000_000
 _PIECE = 1 << 18
 
 
