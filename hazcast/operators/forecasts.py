@@ -2,9 +2,7 @@
 
 Forecasts are re-issued by later correction runs. :func:`current_forecasts`
 keeps, per region and day, the row with the latest ``issued_at`` (ties to the
-larger ``run_id``), reducing each map partition's issues before the shuffle
-and then partitioning the current rows once by region; the per-region
-windows and roll-ups downstream reuse that partitioning.
+larger ``run_id``), reducing each map partition's issues before the shuffle.
 """
 
 from __future__ import annotations
@@ -34,8 +32,7 @@ def current_forecasts(raw: DataFrame, keys: Sequence[str] = ("region",)) -> Data
     out = latest.select(*keys, "obs_date", *cols)
     for c in PROB_COLUMNS.values():
         out = out.withColumn(c, nan_to_null(c))
-    return (out.withColumn("rainfall_mm", nan_to_null("rainfall_mm")).select(*FORECAST_COLUMNS)
-            .repartition(*keys))
+    return (out.withColumn("rainfall_mm", nan_to_null("rainfall_mm")).select(*FORECAST_COLUMNS))
 
 
 def long_probs(current: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

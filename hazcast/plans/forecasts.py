@@ -8,6 +8,7 @@ read as missing.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ from hazcast.operators import delivery as D
 from hazcast.operators import forecasts as FC
 from hazcast.operators import metrics as MT
 from hazcast.plans.series import FLOOD_LABELS_SQL, flood_labels
-from hazcast.session import job_folder
+from hazcast.session import ensure_checkpoint_dir, job_folder
 from hazcast.sources import tables
 from hazcast.sources.sinks import write_and_read, write_table
-from hazcast.sources.store import upsert_partitioned
+from hazcast.sources.store import path_exists, upsert_partitioned
 
 # The as-of date the registered outlook queries report on.
 DEFAULT_AS_OF = dt.date(2024, 7, 1)
@@ -135,7 +136,10 @@ def alert_delivery_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deliver_alerts(spark: SparkSession, tables_dir: str,
                    transport: D.Transport | None = None) -> DataFrame:
-    """Send every pending alert and store one delivery status per alert.
+    """Send every pending alert once and store a delivery status per alert.
+
+    Attempts are added to a log in the working folder. An alert that either
+    this log or the alert log shows as delivered is not sent again.
 
     Without a transport, messages go to an outbox folder in the working
     folder; pass :class:`~hazcast.operators.delivery.HttpTopicTransport` to
@@ -143,25 +147,33 @@ def deliver_alerts(spark: SparkSession, tables_dir: str,
     """
     folder = job_folder(spark, tables_dir, "alert_delivery")
     transport = transport or D.FolderTransport(folder + "/outbox")
-    status = D.deliver(pending_alerts(spark, tables_dir), transport)
-    return write_and_read(status, folder + "/status")
+    ensure_checkpoint_dir(spark)
+    log = tables.alert_log(spark, tables_dir)
+    if path_exists(spark, folder + "/log"):
+        log = log.unionByName(spark.read.schema(log.schema).parquet(folder + "/log"))
+    due = FC.pending(risk_alerts(spark, tables_dir), log)
+    tries = due.select("region", "obs_date", "hazard", (F.col("attempts") + 1).alias("attempt")).checkpoint()
+    status = write_and_read(D.deliver(due, transport), f"{folder}/status/{uuid.uuid4().hex}")
+    sent = status.join(tries, ["region", "obs_date", "hazard"]).withColumn("sent_at", F.current_timestamp())
+    (sent.select(*[F.col(c.name).cast(c.dataType) for c in log.schema])
+     .write.mode("append").parquet(folder + "/log"))
+    return status
 
 
 def risk_dashboard_refresh(spark: SparkSession, tables_dir: str,
                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Refresh the dashboard for ``as_of``: outlook rows plus the chart tables.
 
-    Reads the current forecasts of the as-of year, writes the daily chart,
-    monthly chart and risk calendar tables, and returns the outlook.
+    Writes the daily chart, monthly chart and risk calendar of the as-of year,
+    and returns the outlook over all current forecasts, so a week that runs
+    into the next year counts in full.
     """
-    year = as_of.year
-    raw = tables.risk_forecasts(spark, tables_dir).where(
-        F.col("obs_date").between(dt.date(year, 1, 1), dt.date(year, 12, 31)))
-    cur = FC.current_forecasts(raw).persist()
-    folder = job_folder(spark, tables_dir, "dashboard", str(year))
-    write_table(FC.daily_risk_series(cur), folder + "/daily_risk_series")
-    write_table(FC.monthly_risk_series(FC.monthly_summary(cur)), folder + "/monthly_risk_series")
-    write_table(FC.risk_calendar(cur), folder + "/risk_calendar")
+    cur = current(spark, tables_dir).persist()
+    charted = cur.where(F.year("obs_date") == as_of.year)
+    folder = job_folder(spark, tables_dir, "dashboard", str(as_of.year))
+    write_table(FC.daily_risk_series(charted), folder + "/daily_risk_series")
+    write_table(FC.monthly_risk_series(FC.monthly_summary(charted)), folder + "/monthly_risk_series")
+    write_table(FC.risk_calendar(charted), folder + "/risk_calendar")
     out = write_and_read(FC.outlook(cur, as_of), folder + "/outlook")
     cur.unpersist()
     return out

@@ -83,7 +83,8 @@ def workspace(spark: SparkSession) -> str:
 
 def input_tag(path: str) -> str:
     """Short stable tag for an input folder, used to key derived outputs."""
-    return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
+    place = path if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
 
 
 def job_folder(spark: SparkSession, tables_dir: str, *parts: str) -> str:

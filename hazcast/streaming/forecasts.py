@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hazcast.functions import messages as M
@@ -17,7 +19,7 @@ ALERT_COLUMNS = ["region", "obs_date", "hazard", "hazard_order", "prob", "issued
 
 def stream_latest_forecasts(spark: SparkSession, source_dir: str, schema: StructType,
                             store_path: str, checkpoint: str, files_per_batch: int = 1,
-                            until_caught_up: bool = True) -> DataFrame:
+                            until_caught_up: bool = True) -> DataFrame | StreamingQuery:
     """Keep the current forecast per region and day as runs issue them.
 
     A streaming aggregate holds, in the checkpointed state store, the latest
@@ -39,8 +41,10 @@ def stream_latest_forecasts(spark: SparkSession, source_dir: str, schema: Struct
         upsert_partitioned(rows.select(*FORECAST_COLUMNS), store_path, keys=["region", "obs_date"],
                            order=["issued_at", "run_id"], partition_col=("year", F.year("obs_date")))
 
-    run_stream(latest, merge, checkpoint, output_mode="update", until_caught_up=until_caught_up,
+    query = run_stream(latest, merge, checkpoint, output_mode="update", until_caught_up=until_caught_up,
                name="latest_forecasts")
+    if not until_caught_up:
+        return query
     return spark.read.parquet(store_path).select(*FORECAST_COLUMNS)
 
 
@@ -60,7 +64,7 @@ def first_exceedances(batch: DataFrame, threshold: float = M.HIGH_RISK) -> DataF
 
 def stream_risk_alerts(spark: SparkSession, source_dir: str, schema: StructType, store_path: str,
                        checkpoint: str, files_per_batch: int = 1,
-                       until_caught_up: bool = True) -> DataFrame:
+                       until_caught_up: bool = True) -> DataFrame | StreamingQuery:
     """Raise each alert once, the first time an issued forecast exceeds 0.7.
 
     Forecast files are read in issue order. Each batch raises the earliest
@@ -71,12 +75,16 @@ def stream_risk_alerts(spark: SparkSession, source_dir: str, schema: StructType,
     """
     def raise_new(batch: DataFrame, batch_id: int) -> None:
         candidates = first_exceedances(batch)
+        stored = T.StructType([*candidates.schema.fields, T.StructField("batch_id", T.LongType())])
         if path_exists(spark, store_path):
-            raised = (spark.read.parquet(store_path).where(F.col("batch_id") != batch_id)
+            # With a schema, a folder that a stopped run left empty reads as no alerts.
+            raised = (spark.read.schema(stored).parquet(store_path).where(F.col("batch_id") != batch_id)
                       .select("region", "obs_date", "hazard"))
             candidates = candidates.join(raised, on=["region", "obs_date", "hazard"], how="left_anti")
         candidates.write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}")
 
-    run_stream(file_stream(spark, source_dir, schema, files_per_batch), raise_new, checkpoint,
+    query = run_stream(file_stream(spark, source_dir, schema, files_per_batch), raise_new, checkpoint,
                until_caught_up=until_caught_up, name="risk_alerts")
+    if not until_caught_up:
+        return query
     return spark.read.parquet(store_path).select(*ALERT_COLUMNS)
