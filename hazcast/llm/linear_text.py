@@ -58,8 +58,11 @@ def logits(weights: np.ndarray, column: pa.Array) -> tuple[np.ndarray, np.ndarra
 
 
 def _learn(table: pa.Table) -> pa.Table:
-    """Weights of one shard: bucket, target, weight and squared gradient."""
-    table = table.combine_chunks()
+    """Weights of one shard: bucket, target, weight and squared gradient.
+
+    The rows are put in order first, as the updates depend on it.
+    """
+    table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     rows, answers = [], []
     targets = np.array(table.column("targets").to_pylist(), np.float64)
     for block in text_blocks(table.column("text").chunk(0)):
@@ -102,7 +105,7 @@ def fit(docs: DataFrame, labels: DataFrame, targets: list[str], sample_rows: int
     picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["doc_id"])
     # The sample's size is bounded above, so its ids can go to every task.
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(
-        "text", "targets", F.pmod(F.xxhash64("text"), F.lit(SHARDS)).alias("shard"))
+        "doc_id", "text", "targets", F.pmod(F.xxhash64("text"), F.lit(SHARDS)).alias("shard"))
     learned = texts.groupBy("shard").applyInArrow(_learn, "bucket long, target long, weight double, mass double")
     means = learned.groupBy("bucket", "target").agg(
         (F.sum(F.col("weight") * F.col("mass")) / F.sum("mass")).alias("weight")).where("weight <> 0").toArrow()

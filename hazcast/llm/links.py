@@ -93,10 +93,10 @@ def local_labels(rows: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Smallest row index that each of `rows` rows reaches over the links."""
     labels = np.arange(rows)
     while len(left):
-        least = np.minimum(labels[left], labels[right])
-        np.minimum.at(labels, left, least)
-        np.minimum.at(labels, right, least)
-        labels = labels[labels]
+        # Whole trees are tied together: every label here is the root of its tree.
+        np.minimum.at(labels, np.maximum(labels[left], labels[right]), np.minimum(labels[left], labels[right]))
+        while (labels != labels[labels]).any():
+            labels = labels[labels]
         open_ = labels[left] != labels[right]
         left, right = left[open_], right[open_]
     return labels

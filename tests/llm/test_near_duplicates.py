@@ -6,7 +6,7 @@ import random
 import numpy as np
 
 from hazcast.llm import embedding_dedup, jaccard_join
-from hazcast.llm.links import connected_components
+from hazcast.llm.links import connected_components, local_labels
 
 
 def made_up_texts(seed=1):
@@ -79,3 +79,15 @@ def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, 100 + k) for k in range(1, 30)] + [(7, 7), (-5, -9)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{k: 0 for k in range(41)}, **{100 + k: 100 for k in range(30)}, -5: -9, -9: -9}
+
+
+def test_local_labels_name_the_smallest_row_of_each_group():
+    draw = np.random.default_rng(5)
+    for _ in range(500):
+        rows = int(draw.integers(2, 20))
+        left, right = draw.integers(0, rows, (2, int(draw.integers(1, 20))))
+        expected = list(range(rows))
+        for _ in range(rows):
+            for a, b in zip(left, right):
+                expected[a] = expected[b] = min(expected[a], expected[b])
+        assert list(local_labels(rows, left, right)) == expected
