@@ -65,6 +65,34 @@ def test_alerts_raised_once_at_first_exceedance(spark, tmp_path):
     assert (out["cyclone"].prob, out["cyclone"].hazard_order) == (0.75, 2)
 
 
+FILES_SCHEMA = ("file_id bigint, path string, lat_name string, lon_name string, time_name string, "
+                "rain_name string, n_bytes bigint, received_at timestamp_ntz")
+GRID_SCHEMA = "file_id bigint, obs_time timestamp_ntz, lat double, lon double, rain double"
+
+
+def test_series_stream_keeps_rows_that_land_before_their_file_is_listed(spark, tmp_path):
+    landing = str(tmp_path / "in")
+    t = dt.datetime(2024, 1, 1)
+    listed = [(k, f"/g/{k}.nc", "lat", "lon", "time", "rf", 1, dt.datetime(2024, k, 2)) for k in (1, 2, 3)]
+    regions = spark.createDataFrame([("R", "rain", 10.0, 11.0, 70.0, 71.0)],
+                                    "region string, kind string, lat_min double, lat_max double, "
+                                    "lon_min double, lon_max double")
+
+    def series(known):
+        files = spark.createDataFrame(listed[:known], FILES_SCHEMA)
+        out = SG.stream_regional_daily_series(
+            spark, landing, spark.read.parquet(landing).schema, lambda: files, regions, str(tmp_path / "cells"),
+            str(tmp_path / "series"), str(tmp_path / "ck"), "/g")
+        return [r.rainfall_mm for r in out.collect()]
+
+    for file_id, rain in ((1, 2.0), (2, 9.0), (3, 5.0)):
+        land(spark, [(file_id, t, 10.0, 70.0, rain)], GRID_SCHEMA, landing)
+    assert series(known=1) == [2.0]
+    assert series(known=2) == [9.0]  # nothing new has landed, only the listing grew
+    land(spark, [(1, t, 10.5, 70.5, 1.0)], GRID_SCHEMA, landing)
+    assert series(known=3) == [3.0]
+
+
 def test_series_stream_newer_file_replaces_values(spark, tmp_path):
     landing = str(tmp_path / "in")
     t = dt.datetime(2024, 1, 1)
@@ -72,19 +100,17 @@ def test_series_stream_newer_file_replaces_values(spark, tmp_path):
         [(1, "/g/a.nc", "lat", "lon", "time", "rf", 1, dt.datetime(2024, 1, 2)),
          (2, "/g/b.nc", "lat", "lon", "time", "RAINFALL", 1, dt.datetime(2024, 2, 1)),
          (3, "/g/c.nc", "lat", "lon", "time", "precip_total", 1, dt.datetime(2024, 3, 1))],
-        "file_id bigint, path string, lat_name string, lon_name string, time_name string, "
-        "rain_name string, n_bytes bigint, received_at timestamp_ntz")
+        FILES_SCHEMA)
     regions = spark.createDataFrame([("R", "rain", 10.0, 11.0, 70.0, 71.0)],
                                     "region string, kind string, lat_min double, lat_max double, "
                                     "lon_min double, lon_max double")
-    grid_schema = "file_id bigint, obs_time timestamp_ntz, lat double, lon double, rain double"
     land(spark, [(1, t, 10.0, 70.0, 2.0), (1, t, 10.5, 70.5, 4.0), (1, t, 10.5, 70.5, 4.0)],
-         grid_schema, landing)
-    land(spark, [(2, t, 10.5, 70.5, -999.0)], grid_schema, landing)
-    land(spark, [(3, t, 10.0, 70.0, 100.0)], grid_schema, landing)
+         GRID_SCHEMA, landing)
+    land(spark, [(2, t, 10.5, 70.5, -999.0)], GRID_SCHEMA, landing)
+    land(spark, [(3, t, 10.0, 70.0, 100.0)], GRID_SCHEMA, landing)
     schema = spark.read.parquet(landing).schema
     out = SG.stream_regional_daily_series(
-        spark, landing, schema, files, regions, str(tmp_path / "cells"), str(tmp_path / "series"),
+        spark, landing, schema, lambda: files, regions, str(tmp_path / "cells"), str(tmp_path / "series"),
         str(tmp_path / "ck"), "/g").collect()
     assert [(r.rainfall_mm, r.n_cells, r.last_received) for r in out] == \
         [(2.0, 1, dt.datetime(2024, 2, 1))]
