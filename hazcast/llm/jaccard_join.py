@@ -10,8 +10,8 @@ compared by brute force. Runs repeat until a pair of the threshold's
 similarity is found with the target recall.
 
 Equal sets are one member of the search. In a large bucket, all sets are
-compared with one of them first, and those close to it go no further: what
-resembles them resembles it too. So a large group of near copies costs a
+compared with up to four of them first, and those close to one go no further:
+what resembles them resembles it too. So a large group of near copies costs a
 comparison each, not one for every pair. The runs only gather what may belong
 together; the real similarity of all pairs of a gathered group is then taken
 from the whole sets, in cells of bounded size.
@@ -25,13 +25,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazcast.llm.links import connected_components, local_labels, new_folder, pair_cells, whole_groups
+from hazcast.llm.links import linked_groups, local_labels, pair_cells, whole_groups
 from hazcast.llm.textbytes import mixed, row_sums, shingles_of, text_blocks, words_of
 from hazcast.session import ensure_checkpoint_dir
 
@@ -107,30 +108,41 @@ def _brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _gather(sets: DataFrame, runs: int) -> DataFrame:
     """Edges a, b between sets that may be similar."""
-    edges, levels = new_folder(sets.sparkSession), 0
+    def tie(lead: Column) -> Column:
+        same = F.filter(F.sequence(F.lit(0), F.lit(TOKENS - 1)), lambda i: F.col("tokens")[i] == lead["tokens"][i])
+        return F.struct(lead["node"].alias("leader"), F.size(same).alias("same"))
+
     open_ = sets.select("node", "tokens", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs))).alias("path"))
-    while not levels or not open_.isEmpty():
+    small, near = [], []
+    while True:
         # Further splits take three tokens at once, in two ways: of a pair at 0.8, half of the splits keep it.
-        ways, tokens = (2, 3) if levels else (1, 1)
+        ways, tokens = (2, 3) if small else (1, 1)
         picked = [F.col("tokens")[F.pmod(F.xxhash64("path", "way", F.lit(k)), F.lit(TOKENS)).cast("int")] for k in range(tokens)]
         split = (open_.withColumn("way", F.explode(F.sequence(F.lit(1), F.lit(ways))))
-                 .withColumn("path", F.xxhash64("path", "way", *picked)).drop("way"))
-        buckets = (split.groupBy("path").agg(F.count("*").alias("n"), F.min("node").alias("leader"))
+                 .select(F.xxhash64("path", "way", *picked).alias("path"), "node"))
+        if small:
+            split = split.checkpoint()
+        order = F.xxhash64("node")
+        leaders = [F.min("node"), F.max("node"), F.min_by("node", order), F.max_by("node", order)]
+        buckets = (split.groupBy("path").agg(F.count("*").alias("n"), F.array(*leaders).alias("leaders"))
                    .where("n > 1").checkpoint())
-        met = split.select("path", "node").join(buckets, "path").checkpoint()
-        small = (met.where(F.col("n") <= SMALL_BUCKET).join(sets, "node").select("path", "node", "tokens")
-                 .repartition("path").sortWithinPartitions("path").mapInArrow(_brute_force, "a long, b long"))
-        leaders = (buckets.where(F.col("n") > SMALL_BUCKET).select("path", F.col("leader").alias("node"))
-                   .join(sets, "node").select("path", F.col("tokens").alias("lead")))
-        same = F.size(F.filter(F.sequence(F.lit(0), F.lit(TOKENS - 1)), lambda i: F.col("tokens")[i] == F.col("lead")[i]))
-        large = (met.where(F.col("n") > SMALL_BUCKET).join(sets, "node").join(leaders, "path")
-                 .select("path", "node", "leader", same.alias("same")).checkpoint())
-        near = large.where((F.col("same") >= GATHER * TOKENS) & (F.col("node") != F.col("leader"))).select("node", "leader")
-        small.union(near).distinct().write.mode("append").parquet(edges)
-        levels += 1
-        open_ = large.where((F.col("same") < CLOSE * TOKENS) & (F.col("node") != F.col("leader")))
-        open_ = open_.select("node", "path").join(sets, "node")
-    return sets.sparkSession.read.schema("a long, b long").parquet(edges)
+        small.append(split.join(buckets.where(F.col("n") <= SMALL_BUCKET).select("path"), "path"))
+
+        crowded = buckets.where(F.col("n") > SMALL_BUCKET)
+        leads = (crowded.select("path", F.explode(F.array_distinct("leaders")).alias("node")).join(sets, "node")
+                 .groupBy("path").agg(F.collect_list(F.struct("node", "tokens")).alias("leads")).checkpoint())
+        large = (split.join(crowded.select("path"), "path").join(sets, "node").join(leads, "path")
+                 .select("path", "node", F.transform("leads", tie).alias("ties"))
+                 .select("path", "node", F.exists("ties", lambda t: t["same"] >= CLOSE * TOKENS).alias("closed"),
+                         F.filter("ties", lambda t: t["same"] >= GATHER * TOKENS)["leader"].alias("near")).checkpoint())
+        near.append(large.select(F.col("node").alias("a"), F.explode("near").alias("b")))
+        rest = large.where("NOT closed").select("node", "path")
+        if rest.isEmpty():
+            break
+        open_ = rest.join(sets, "node")
+    alike = (reduce(DataFrame.union, small).join(sets, "node").select("path", "node", "tokens")
+             .repartition("path").sortWithinPartitions("path").mapInArrow(_brute_force, "a long, b long"))
+    return reduce(DataFrame.union, near, alike)
 
 
 def _compare(words: int, similarity: float):
@@ -188,20 +200,20 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIM
                     F.first("tokens").alias("tokens")).checkpoint())
     # Two splits are allowed for; deeper paths branch as often as they lose a pair.
     runs = math.ceil(math.log(1 - recall) / math.log(1 - similarity ** 2))
-    gathered = connected_components(_gather(classes.select("node", "tokens"), runs))
+    gathered = linked_groups(_gather(classes.select("node", "tokens"), runs))
 
     members = gathered.join(classes, "node").select(
         "node", "component", "copies", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"))
     texts = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
              .join(members, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key")))
              .select("node", "component", "copies", "text").dropDuplicates(["node"]))
-    cells = pair_cells(texts, "component", "node", CELL_ROWS)
+    cells = pair_cells(texts, "component", "node", CELL_ROWS, gathered)
     checked = (cells.select("cell", "node", "copies", "block", "across", "text")
                .repartition("cell").sortWithinPartitions("cell")
                .mapInArrow(_compare(words, similarity), "a long, b long, linked long").checkpoint())
 
     links = checked.groupBy("a").agg(F.sum("linked").alias("linked")).withColumnRenamed("a", "node")
-    groups = connected_components(checked.select("a", "b"))
+    groups = linked_groups(checked.select("a", "b"))
     named = classes.select("node", "class_id", "copies")
     grouped = groups.join(named, "node").join(links, "node", "left").checkpoint()
     least = grouped.groupBy("component").agg(F.min("class_id").alias("group_id")).checkpoint()

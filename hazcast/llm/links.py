@@ -24,8 +24,8 @@ def _mirrored(node: str) -> Column:
     return F.conv(F.reverse(F.lpad(F.bin(node), 64, "0")), 2, -10).cast("long")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Rows of node and component (its smallest node) from edges of a and b.
+def linked_groups(edges: DataFrame) -> DataFrame:
+    """Rows of node and component (a number of its own) from edges of a and b.
 
     Every pass hooks each node to its smallest neighbour, follows that hook
     once more and joins the nodes that meet, so the graph shrinks by a constant
@@ -48,20 +48,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
                       .select("node", F.coalesce("root", "label").alias("label")).checkpoint())
         links = (links.join(roots.toDF("a", "x"), "a").join(roots.toDF("b", "y"), "b").where("x <> y")
                  .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().checkpoint())
-    labels = labels.withColumn("node", _mirrored("node"))
-    least = labels.groupBy("label").agg(F.min("node").alias("component")).checkpoint()
-    return labels.join(least, "label").select("node", "component")
+    return labels.select(_mirrored("node").alias("node"), F.col("label").alias("component"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Rows of node and component (its smallest node) from edges of a and b."""
+    groups = linked_groups(edges).withColumnRenamed("component", "label")
+    least = groups.groupBy("label").agg(F.min("node").alias("component")).checkpoint()
+    return groups.join(least, "label").select("node", "component")
 
 
-def pair_cells(members: DataFrame, group: str, key: str, size: int) -> DataFrame:
+def pair_cells(members: DataFrame, group: str, key: str, size: int, counted: DataFrame | None = None) -> DataFrame:
     """Deal the members of each group to cells in which every pair meets once.
 
     A group of up to `size` members is one cell. A larger one is cut into
     blocks, and each pair of blocks is a cell of about 2 x size members. Adds
     the columns cell (long), block and across: where across is true, only pairs
-    of different blocks belong to the cell.
+    of different blocks belong to the cell. Groups are measured on `counted`, if
+    given: the same members without their large columns.
     """
-    blocks = (members.groupBy(group).count().where(F.col("count") > size)
+    blocks = ((members if counted is None else counted).groupBy(group).count().where(F.col("count") > size)
               .select(group, F.ceil(F.col("count") / size).cast("int").alias("blocks")).checkpoint())
     block = F.coalesce(F.pmod(F.xxhash64(F.col(key), F.lit("block")), F.col("blocks")).cast("int"), F.lit(0))
     other = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("blocks") - 1, F.lit(0))))
