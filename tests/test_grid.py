@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hazcast.operators import grid as G
 from hazcast.operators.ranking import global_position, hash_rank
 from hazcast.plans import grid as P
+from hazcast.plans.scoring import grid_daily_series
 from tests.conftest import compare_with_sql, tables_dir
 
 SQL_CASES = [
@@ -105,3 +106,20 @@ def test_unrecognised_rain_files_are_quarantined(spark):
     assert rows.where(F.col("file_id") == 1008).count() == 0
     quarantine = spark.read.parquet(job_folder(spark, folder, "grid", "quarantine")).collect()
     assert [(r.file_id, r.reason) for r in quarantine] == [(1008, "no recognised rain variable")]
+
+
+def test_steps_of_one_day_add_up(spark, tmp_path):
+    day = dt.datetime(2024, 5, 1)
+    spark.createDataFrame(
+        [(1, day, 1.0, 1.0, 2.0), (1, day.replace(hour=12), 1.0, 1.0, 5.0), (1, day.replace(day=2), 1.0, 1.0, None)],
+        "file_id long, obs_time timestamp_ntz, lat double, lon double, rain double").write.parquet(f"{tmp_path}/rain_grid.parquet")
+    spark.createDataFrame(
+        [(1, f"{P.GRID_FOLDER}/a.nc", "lat", "lon", "time", "rf", 1, day)],
+        "file_id long, path string, lat_name string, lon_name string, time_name string, rain_name string, "
+        "n_bytes long, received_at timestamp_ntz").write.parquet(f"{tmp_path}/grid_files.parquet")
+    spark.createDataFrame(
+        [("r", "rain", 0.0, 2.0, 0.0, 2.0)],
+        "region string, kind string, lat_min double, lat_max double, lon_min double, lon_max double"
+    ).write.parquet(f"{tmp_path}/regions.parquet")
+    got = {r.obs_date: r.rainfall_mm for r in grid_daily_series(spark, str(tmp_path)).collect()}
+    assert got == {day.date(): 7.0, dt.date(2024, 5, 2): None}
