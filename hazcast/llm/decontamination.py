@@ -9,12 +9,18 @@ characters with the item, and all of them lie on k + 1 neighbouring diagonals
 in overlapping bands of diagonals, bands below the bound are dropped, and the
 rest are verified by an alignment that stays within the band.
 
+An item longer than a segment (150 characters) is also searched in segments that
+overlap by half, each with an edit budget of its own. So a text that quotes 225
+characters of an item in a row holds one of its segments, and so does one that
+breaks off after the item's first segment.
+
 The benchmark is read in blocks of a bounded size, and every block is held
 against all texts.
 
 Defined results: null and empty texts match nothing. Items shorter than q
 characters are not searched. An item that occurs several times in a text is
-reported once, with its closest occurrence. Repeated rows and null ids are
+reported once, with its closest occurrence; if only segments of it occur, with
+the edits and place of the closest one. Repeated rows and null ids are
 handled row by row.
 """
 
@@ -34,6 +40,7 @@ from hazcast.llm.textbytes import WORD, Block, byte_kinds, gram_hashes, lowered,
 GRAM = 10
 EDITS_PER_CHARACTER = 0.1
 LEAST_SHARED = 8
+SEGMENT = 150
 BENCHMARK_BLOCK = 1_000_000
 _BITS = 20
 _TOGETHER = 2000  # regions aligned at once
@@ -42,8 +49,12 @@ _FAR = np.int32(1 << 29)
 
 
 class PassageIndex(NamedTuple):
-    """Runs of q characters of the items, and where they occur."""
+    """Runs of q characters of the items and their segments, and where they occur.
+
+    source is the number of the whole item for each of its segments and for itself.
+    """
     ids: np.ndarray
+    source: np.ndarray
     texts: np.ndarray
     offsets: np.ndarray
     edits: np.ndarray
@@ -69,6 +80,14 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return ((grams * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - _BITS)).view(np.int64)
 
 
+def _segments(piece: bytes) -> list[bytes]:
+    """Overlapping segments of an item, the last one at its end; none of a short item."""
+    if len(piece) <= SEGMENT:
+        return []
+    starts = [*range(0, len(piece) - SEGMENT, SEGMENT // 2), len(piece) - SEGMENT]
+    return [piece[a:a + SEGMENT].strip() for a in starts]
+
+
 def index_passages(ids: list, texts: list[str]) -> PassageIndex:
     """Index benchmark items; the edit budget of an item follows from its length."""
     column = pa.array(texts, pa.string())
@@ -76,9 +95,15 @@ def index_passages(ids: list, texts: list[str]) -> PassageIndex:
     for block in text_blocks(column):
         data, offsets, _ = _plain(block)
         pieces += [bytes(data[a:b]).strip() for a, b in zip(offsets[:-1], offsets[1:])]
-    long = [k for k, piece in enumerate(pieces) if len(piece) >= GRAM]
-    sizes = np.array([len(pieces[k]) for k in long], np.int64)
-    data = np.frombuffer(b"".join(pieces[k] for k in long), np.uint8)
+    long, parts, source = [], [], []
+    for k, piece in enumerate(pieces):
+        if len(piece) >= GRAM:
+            own = [piece, *_segments(piece)]
+            source += [len(parts)] * len(own)
+            long += [k] * len(own)
+            parts += own
+    sizes = np.array([len(part) for part in parts], np.int64)
+    data = np.frombuffer(b"".join(parts), np.uint8)
     offsets = np.concatenate(([0], np.cumsum(sizes)))
     room = (sizes + 1 - GRAM - LEAST_SHARED) // GRAM
     edits = np.clip(np.minimum((sizes * EDITS_PER_CHARACTER).astype(np.int64), room), 0, _STEP // 4)
@@ -91,7 +116,7 @@ def index_passages(ids: list, texts: list[str]) -> PassageIndex:
     names, first = np.unique(grams[order], return_index=True)
     known = np.zeros(1 << _BITS, bool)
     known[_slot(names)] = True
-    return PassageIndex(np.array([ids[k] for k in long], object), data, offsets, edits,
+    return PassageIndex(np.array([ids[k] for k in long], object), np.array(source, np.int64), data, offsets, edits,
                         sizes + 1 - GRAM - edits * GRAM, known, names, np.append(first, len(grams)),
                         item[inside][order], place[inside][order])
 
@@ -197,10 +222,11 @@ def _verify(index: PassageIndex, held: list[tuple[np.ndarray, ...]]) -> tuple[np
     windows, numbers = (np.concatenate([np.pad(h[k], ((0, 0), (0, width - h[k].shape[1]))) for h in held]) for k in (2, 3))
     edits, begin, end = _align(index, item, windows)
     close = np.flatnonzero(edits <= index.edits[item])
-    close = close[np.lexsort((begin[close], edits[close], item[close], row[close]))]
-    _, first = np.unique(row[close] * len(index.ids) + item[close], return_index=True)
+    source = index.source[item]
+    close = close[np.lexsort((begin[close], item[close], edits[close], (item != source)[close], source[close], row[close]))]
+    _, first = np.unique(row[close] * len(index.ids) + source[close], return_index=True)
     close = close[first]
-    return (row[close], item[close], edits[close].astype(np.int64), numbers[close, begin[close]].astype(np.int64) - 1,
+    return (row[close], source[close], edits[close].astype(np.int64), numbers[close, begin[close]].astype(np.int64) - 1,
             numbers[close, end[close] - 1].astype(np.int64))
 
 
@@ -238,7 +264,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, block_size: int = BENCH
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, block_size: int = BENCHMARK_BLOCK) -> DataFrame:
-    """The rows of docs whose text holds no benchmark item."""
+    """The rows of docs whose text holds no benchmark item and no segment of one."""
     for index in _indexes(benchmark, block_size):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
