@@ -38,10 +38,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One draw of the mix whose tokens of good and poor quality meet the target weights."""
+    """All documents of good quality, and as many of poor quality as the target weights allow."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    weights, steps = mixing.fit_mix(docs, labels, mixing.DOMAINS, mixing.TARGETS)
-    return mixing.with_rates(docs, weights, steps, docs.columns, mixed_only=True)
+    good = list(mixing.DOMAINS).index("good")
+    weights, steps = mixing.fit_mix(docs, labels, mixing.DOMAINS, mixing.TARGETS, whole=good)
+    return mixing.with_rates(docs, weights, steps, docs.columns, mixed_only=True, whole=good)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

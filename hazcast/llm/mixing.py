@@ -47,18 +47,22 @@ def rates_of(chance: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return rates
 
 
-def fit_steps(members: DataFrame, targets: np.ndarray, total: float | None = None) -> np.ndarray:
+def fit_steps(members: DataFrame, targets: np.ndarray, total: float | None = None,
+              whole: int | None = None) -> np.ndarray:
     """Steps that fit the rates of members (tokens, chances) to target shares.
 
     total is the size of the mix in tokens; by default it is the largest that
-    no domain limits, so a document of one domain needs no repeats.
+    no domain limits, so a document of one domain needs no repeats. With whole,
+    the number of a domain, it is the size that takes all tokens of that domain,
+    however scarce the others are.
     """
     domains = len(targets)
     cells = [F.sum(F.col("tokens") * F.col("chances")[i] * (F.col("chances")[j] if j >= 0 else 1))
              for i in range(domains) for j in range(-1, domains)]
     sums = np.array([x or 0.0 for x in members.agg(*cells).first()], float).reshape(domains, domains + 1)
     natural, spread = sums[:, 0], sums[:, 1:]
-    goal = targets / targets.sum() * (total or (natural / np.maximum(targets, 1e-12) * targets.sum()).min())
+    limits = natural / np.maximum(targets, 1e-12) * targets.sum()
+    goal = targets / targets.sum() * (total or (limits.min() if whole is None else limits[whole]))
     inverse = np.linalg.pinv(spread)  # makes a step of length 1 right for all domains
     steps: list[np.ndarray] = []
     tokens = natural
@@ -73,10 +77,11 @@ def fit_steps(members: DataFrame, targets: np.ndarray, total: float | None = Non
 
 
 def fit_mix(docs: DataFrame, labels: DataFrame, domains: dict[str, str], targets: dict[str, float],
-            total: float | None = None) -> tuple[np.ndarray, np.ndarray]:
+            total: float | None = None, whole: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Classifier weights and rate steps for docs.
 
-    domains maps a name to the condition on a row of labels that it stands for.
+    domains maps a name to the condition on a row of labels that it stands for;
+    total and whole set the size of the mix as in fit_steps.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     marked = labels.select("doc_id", *[F.expr(f"CAST({condition} AS INT)").alias(name) for name, condition in domains.items()])
@@ -90,16 +95,17 @@ def fit_mix(docs: DataFrame, labels: DataFrame, domains: dict[str, str], targets
             yield pa.RecordBatch.from_arrays([pa.array(sizes), lists.cast(pa.list_(pa.float64()))], ["tokens", "chances"])
 
     members = docs.select("text").mapInArrow(weigh, "tokens long, chances array<double>").checkpoint()
-    return weights, fit_steps(members, np.array([targets[name] for name in domains], float), total)
+    return weights, fit_steps(members, np.array([targets[name] for name in domains], float), total, whole)
 
 
 def with_rates(docs: DataFrame, weights: np.ndarray, steps: np.ndarray, keep: list[str],
-               mixed_only: bool = False) -> DataFrame:
+               mixed_only: bool = False, whole: int | None = None) -> DataFrame:
     """Columns `keep` with tokens, the domain chances and the rate of each row.
 
     With mixed_only, the rows of one draw of the mix instead, without further
     columns: a row stays with its rate as the chance (always from 1 up), decided
-    by a hash of its text.
+    by a hash of its text. With whole, the number of a domain, a row to which no
+    other domain is likelier stays at any rate.
     """
     shared = docs.sparkSession.sparkContext.broadcast((weights, steps))
     draw = F.pmod(F.xxhash64("text", F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
@@ -116,7 +122,10 @@ def with_rates(docs: DataFrame, weights: np.ndarray, steps: np.ndarray, keep: li
             rates = rates_of(chance, steps)
             own = pa.RecordBatch.from_arrays(batch.columns[:len(keep)], schema.names[:len(keep)])
             if mixed_only:
-                yield own.filter(pa.array(batch.column(len(keep) + 1).to_numpy() < rates))
+                drawn = batch.column(len(keep) + 1).to_numpy() < rates
+                if whole is not None:
+                    drawn |= chance[:, whole] >= chance.max(1)
+                yield own.filter(pa.array(drawn))
                 continue
             lists = pa.FixedSizeListArray.from_arrays(pa.array(chance.ravel()), chance.shape[1])
             yield pa.RecordBatch.from_arrays([*own.columns, pa.array(sizes), lists.cast(pa.list_(pa.float64())),

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from hazcast.llm import language_id, linear_text, mixing, quality
 
 WORDS = {"xx": "lorano metira solune parite vadomi", "yy": "kschtorf bruchtz wälder gnoph stürz", "zz": "ñoqui açao luço peñu drã"}
@@ -83,3 +84,15 @@ def test_mix_meets_its_targets(spark):
     assert np.allclose(tokens / tokens.sum(), [0.9, 0.1], atol=0.01)
     drawn = mixing.with_rates(docs, weights, steps, docs.columns, mixed_only=True)
     assert drawn.columns == docs.columns and 150 < drawn.count() < 300
+
+
+def test_mixing_thins_poor_documents_only(spark, tmp_path, monkeypatch):
+    docs, labels = labelled(spark)
+    docs = docs.where("doc_id < 300 AND (doc_id % 3 > 0 OR doc_id < 90)").checkpoint()
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    good, poor = ({r.doc_id for r in docs.where(f"doc_id % 3 {test} 0 AND text <> 'w3'").collect()} for test in (">", "="))
+    kept = {r.doc_id for r in corpus_pipeline.mix_to_target_weights(spark, docs, str(tmp_path)).collect()}
+    assert good <= kept and not poor <= kept
+    monkeypatch.setattr(mixing, "TARGETS", {"good": 0.5, "poor": 0.5})  # more poor text than there is
+    kept = {r.doc_id for r in corpus_pipeline.mix_to_target_weights(spark, docs, str(tmp_path)).collect()}
+    assert good | poor <= kept
