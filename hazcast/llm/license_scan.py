@@ -5,10 +5,14 @@ all runs of three words, winnowing keeps the smallest of every two neighbours,
 so a shared run of four words always leaves a shared fingerprint. An inverted
 index of the wordings' fingerprints names the candidates in a text and the
 diagonal they lie on; an alignment within a band around it counts the matched
-words. A wording is reported where at least 80 % of its words match in order.
+words. A long wording is aligned only where a fiftieth as many fingerprints as it
+has words are shared; 80 % of its words in order leave more, unless changes
+break them up after every third word. A wording is reported where at least 80 %
+of its words match in order.
 
 Defined results: null and empty texts hold no license. Of overlapping matches
-the one with more matched words is reported, then the one that begins first.
+the one is reported that explains most: words matched, less those missing from
+the wording and those inserted in the text; then the one that begins first.
 Repeated rows and null ids are scanned row by row.
 """
 
@@ -79,22 +83,36 @@ def _find(index: LicenseIndex, block: Block) -> Iterator[tuple[int, str, float,
     at, row, wording = np.repeat(at[known], times), np.repeat(row[known], times), index.wording[entry]
     sizes = np.diff(index.offsets)
     band = 4 + sizes // 8
-    regions = np.unique(np.stack((row, wording, (at - index.place[entry]) // band[wording])), axis=1)
+    lane = (at - index.place[entry]) // band[wording] + (1 << 30)
+    key = (row * len(sizes) + wording) << 32 | lane
+    keys, counts = np.unique(key, return_counts=True)
+    total = counts.copy()
+    for side in (-1, 1):  # an alignment spans the neighbouring bands as well
+        beside = np.searchsorted(keys, keys + side).clip(max=len(keys) - 1)
+        total += np.where(keys[beside] == keys + side, counts[beside], 0)
+    own = sizes[(keys >> 32) % len(sizes)]
+    # A long wording can't occur twice within neighbouring bands, so the fullest of them is enough.
+    before = np.concatenate(([0], np.where(np.diff(keys) == 1, total[:-1], 0)))
+    after = np.concatenate((np.where(np.diff(keys) == 1, total[1:], 0), [0]))
+    keys = keys[(total >= own // 50) & ((own < 100) | (total > before) & (total >= after))]
+    regions = np.stack(((keys >> 32) // len(sizes), (keys >> 32) % len(sizes), (keys & 0xFFFFFFFF) - (1 << 30)))
     matches = []
     for row, wording, place in regions.T:
         start = place * band[wording] - band[wording]
         found = _align(index.words[index.offsets[wording]:index.offsets[wording + 1]], words.hashes,
                        start, 3 * band[wording], words.offsets[row], words.offsets[row + 1])
         if found[0] >= COVERAGE * sizes[wording]:
-            matches.append((row, -found[0], found[1], found[2], wording))
+            matched, begin, end = found
+            unexplained = sizes[wording] - matched + end - begin - matched
+            matches.append((row, unexplained - matched, begin, end, wording, matched))
     taken: list[tuple[int, int, int]] = []
-    for row, matched, begin, end, wording in sorted(matches):
+    for row, _, begin, end, wording, matched in sorted(matches):
         if any(r == row and begin < e and b < end for r, b, e in taken):
             continue
         taken.append((row, begin, end))
         text = block.data[block.offsets[row]:words.ends[end - 1]]
         letters = (text & 0xC0) != 0x80
-        yield (block.first + row, index.names[wording], -matched / sizes[wording],
+        yield (block.first + row, index.names[wording], matched / sizes[wording],
                int(letters[:words.starts[begin] - block.offsets[row]].sum()), int(letters.sum()))
 
 
@@ -111,6 +129,8 @@ def _align(wording: np.ndarray, text: np.ndarray, start: int, width: int, low: i
         if values[-1] // _STEP > best:
             lane = int(np.argmax(values))
             best, begin, end = int(values[lane] // _STEP), int(values[lane] % _STEP), int(at[lane]) + 1
+        if best + len(wording) - k - 1 < COVERAGE * len(wording):
+            break  # the rest can't make up for the words missed
     return best, begin, end
 
 
