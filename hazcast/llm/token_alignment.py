@@ -36,8 +36,8 @@ from hazcast.llm.textbytes import row_sums, text_blocks
 FILE_A, FILE_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 # Words that a worker remembers before it starts anew, and bytes of text that it handles at once.
-MEMORY_WORDS = 600_000
-BLOCK_BYTES = 1 << 21
+MEMORY_WORDS = 400_000
+BLOCK_BYTES = 1 << 20
 
 # Ids of either vocabulary fit into this many bits.
 ID_BITS = 20
