@@ -39,6 +39,9 @@ TOP = 10
 QUERY_BLOCK = 1 << 23
 POSTINGS = 1 << 19
 
+# Blocks of postings that one task searches.
+TASK_BLOCKS = 4
+
 # A posting's impact and text share one number: the higher bits hold the impact.
 TEXT_BITS = 20
 _LAST = (1 << TEXT_BITS) - 1
@@ -273,7 +276,9 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP, block_size: int
         for term, held in counts.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
             holders[term] = held
         weights = np.floor(1000 * np.log((2 * texts + 2) / (2 * holders + 1))).astype(np.int64)
-        found = search_counts(counts, block, weights, texts, terms, top)
+        # Stored counts are small, so they are dealt to tasks by the work that they make.
+        dealt = counts.repartition(int(holders.sum()) // (TASK_BLOCKS * POSTINGS) + 1)
+        found = search_counts(dealt, block, weights, texts, terms, top)
         order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
         ids = spark.createDataFrame(pa.table({"query": np.arange(rows.num_rows), "item_id": rows.column("item_id")}))
         answers = answers.union(
