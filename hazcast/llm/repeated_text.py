@@ -102,10 +102,27 @@ def has_earlier_match(ranks: np.ndarray, places: np.ndarray) -> np.ndarray:
     return matched
 
 
+def _windows(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number of windows of each piece, and the place of each window within its piece."""
+    counts = np.diff(offsets) - length + 1
+    return counts, np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def may_repeat(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """Which pieces hold a window whose hash occurs again; the others need no sorting."""
+    counts, within = _windows(offsets, length)
+    starts = np.repeat(offsets[:-1], counts) + within
+    hashes = range_hashes(data, starts, starts + length)
+    order = np.argsort(hashes)
+    same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    found = np.zeros(len(counts), bool)
+    found[np.searchsorted(offsets, starts[order[np.concatenate((same, same + 1))]], "right") - 1] = True
+    return found
+
+
 def repeated_windows(data: np.ndarray, offsets: np.ndarray, order: np.ndarray, length: int, keep_first: bool) -> np.ndarray:
     """Which windows of the pieces in data are copies; `order` numbers the pieces by their place in the corpus."""
-    counts = np.diff(offsets) - length + 1
-    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    counts, within = _windows(offsets, length)
     ranks = prefix_ranks(data, length)[np.repeat(offsets[:-1], counts) + within]
     places = np.repeat(order, counts) << 32 | within
     sorted_ = np.argsort(ranks, kind="stable")
@@ -166,8 +183,12 @@ def _sorted_copies(pieces: DataFrame, length: int, keep_first: bool) -> DataFram
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches):
-            row, start = (table.column(c).to_numpy() for c in ("row", "start"))
             block = next(text_blocks(table.column("bytes").combine_chunks(), 1 << 62))
+            table = table.filter(pa.array(may_repeat(block.data, block.offsets, length)))
+            if not table.num_rows:
+                continue
+            block = next(text_blocks(table.column("bytes").combine_chunks(), 1 << 62))
+            row, start = (table.column(c).to_numpy() for c in ("row", "start"))
             order = np.empty(len(row), np.int64)
             order[np.lexsort((start, row))] = np.arange(len(row))
             copied = repeated_windows(block.data, block.offsets, order, length, keep_first)
