@@ -70,6 +70,26 @@ def fix_rejects(raw: DataFrame, required: Sequence[str] = REQUIRED_STORM_COLUMNS
             .where(F.col("reason").isNotNull()))
 
 
+RECORD_COLUMNS = ["sid", "basin", "iso_time", "lat", "lon", "wmo_wind", "wmo_pres", "released_at"]
+
+
+def refresh_tracks(record: DataFrame, releases: DataFrame) -> DataFrame:
+    """The storm record with every released storm's track replaced by its latest release.
+
+    A release holds whole tracks, so a storm's older rows go, also fixes that
+    the new track no longer has. Rows stay raw text; equal rows count once. The
+    record may itself be a refreshed one, with its ``released_at``.
+    """
+    record = require_columns(trim_headers(record), REQUIRED_STORM_COLUMNS)
+    releases = require_columns(trim_headers(releases), (*REQUIRED_STORM_COLUMNS, "released_at"))
+    if "released_at" not in record.columns:
+        record = record.withColumn("released_at", F.lit(None).cast(releases.schema["released_at"].dataType))
+    rows = record.select(*RECORD_COLUMNS).unionByName(releases.select(*RECORD_COLUMNS))
+    latest = rows.groupBy("sid").agg(F.max("released_at").alias("_latest"))
+    return (rows.join(latest, "sid").where(F.col("released_at").eqNullSafe(F.col("_latest")))
+            .select(*RECORD_COLUMNS).distinct())
+
+
 def daily_summary(fixes: DataFrame, pressure_agg: str = "max",
                   keys: Sequence[str] = ()) -> DataFrame:
     """Per date (and keys): highest wind, highest (or lowest) pressure, fix count."""

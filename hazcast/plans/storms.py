@@ -34,6 +34,20 @@ def storm_fix_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.fix_rejects(tables.storm_fixes(spark, tables_dir))
 
 
+def current_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The storm record brought up to date with the track releases (no write)."""
+    return T.refresh_tracks(tables.storm_fixes(spark, tables_dir), tables.track_releases(spark, tables_dir))
+
+
+def storm_record_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the storm record up to date with the track releases and store it.
+
+    A storm in a newer release gets that track in place of its old one; all
+    other storms keep theirs. Missing columns fail, all of them named.
+    """
+    return write_and_read(current_tracks(spark, tables_dir), job_folder(spark, tables_dir, "storm_record"))
+
+
 def storm_fixes_in_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fix once per region whose storm box contains it."""
     out = T.fixes_in_regions(fixes(spark, tables_dir), tables.regions(spark, tables_dir))
@@ -83,9 +97,12 @@ CYCLONE_TABLE_COLUMNS = ["region", "obs_date", "rainfall_mm", "rain_3d", "rain_7
                          "wind", "pressure", "cyclone_day"]
 
 
-def cyclone_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cyclone features and storm-day label per region-day (no write)."""
-    raw = tables.storm_fixes(spark, tables_dir)
+def cyclone_table(spark: SparkSession, tables_dir: str, tracks: DataFrame | None = None) -> DataFrame:
+    """Cyclone features and storm-day label per region-day (no write).
+
+    Storms come from the storm-fix table, or from `tracks`.
+    """
+    raw = tracks if tracks is not None else tables.storm_fixes(spark, tables_dir)
     T.require_columns(T.trim_headers(raw), T.REQUIRED_STORM_COLUMNS)
     days = S.trailing_sums(load_series(spark, tables_dir))
     out = T.regional_storm_days(days, T.clean_fixes(raw), tables.regions(spark, tables_dir))
@@ -279,3 +296,12 @@ FROM p JOIN b ON p.lat BETWEEN b.lat_min AND b.lat_max AND p.lon BETWEEN b.lon_m
 WHERE p.fix_time IS NOT NULL
 GROUP BY b.region, p.season
 """
+
+STORM_RECORD_REFRESH_SQL = """
+WITH latest AS (SELECT sid, max(released_at) AS released_at FROM track_releases GROUP BY sid)
+SELECT DISTINCT sid, basin, iso_time, lat, lon, wmo_wind, wmo_pres, released_at
+FROM track_releases SEMI JOIN latest USING (sid, released_at)
+UNION ALL
+SELECT DISTINCT sid, basin, iso_time, lat, lon, wmo_wind, wmo_pres, CAST(NULL AS TIMESTAMP)
+FROM storm_fixes ANTI JOIN latest USING (sid)
+"""

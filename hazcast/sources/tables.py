@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "rain_grid", "grid_files", "regions", "daily_rain", "storm_fixes",
-    "risk_forecasts", "alert_log",
+    "track_releases", "risk_forecasts", "alert_log",
 )
 
 
@@ -44,6 +44,10 @@ def storm_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "storm_fixes")
 
 
+def track_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "track_releases")
+
+
 def risk_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "risk_forecasts")
 

@@ -24,10 +24,10 @@ def test_pending_alerts_are_delivered_to_the_outbox(spark):
             assert fh.read() == one.message
 
 
-def test_train_score_alert_and_summarise_where_both_labels_have_two_classes(spark):
-    # The sf0.1 tables are the smallest whose storm fixes fall inside storm boxes.
-    folder = tables_dir("sf0.1")
-    cyclone = training.train_cyclone_model(spark, folder).collect()[0]
+def test_train_score_alert_and_summarise(spark):
+    folder = tables_dir("sf0.01")
+    training.train_flood_model(spark, folder)
+    cyclone = training.train_scoring_cyclone_model(spark, folder).collect()[0]
     assert cyclone.n_test_positive > 0 and cyclone.auc is not None
     report = {r.label: r for r in training.cyclone_model_holdout_report(spark, folder).collect()}
     assert report["1"].support == cyclone.n_test_positive

@@ -12,6 +12,7 @@ from tests.conftest import compare_with_sql, tables_dir
 SQL_CASES = [
     (P.clean_storm_fixes, P.CLEAN_STORM_FIXES_SQL),
     (P.storm_fix_rejects, P.STORM_FIX_REJECTS_SQL),
+    (P.storm_record_refresh, P.STORM_RECORD_REFRESH_SQL),
     (P.storm_fixes_in_regions, P.STORM_FIXES_IN_REGIONS_SQL),
     (P.storm_dates, P.STORM_DATES_SQL),
     (P.daily_storm_summary, P.DAILY_STORM_SUMMARY_SQL),
@@ -107,3 +108,25 @@ def test_semi_join_keeps_exactly_the_points_some_box_holds(spark):
     kept = sorted(r.id for r in SP.within_boxes(pts, boxes).collect())
     joined = sorted({r.id for r in SP.attach_boxes(pts, boxes).collect()})
     assert kept == joined and 101 in kept and 100 not in kept and 102 not in kept
+
+
+def test_released_storms_replace_their_old_tracks(spark):
+    def fix(sid, time, day=None):
+        released = dt.datetime(2025, 1, day) if day else None
+        return sid, "NI", time, " 12.5", "80", " ", None, released
+
+    columns = "sid string, basin string, iso_time string, lat string, lon string, wmo_wind string, wmo_pres string"
+    old = [fix("a", "t1"), fix("a", "t2"), fix("b", "t1"), fix("b", "t1"), fix("b", None), fix("A", "t1")]
+    new = [fix("a", "t1", 2), fix("a", "t3", 2), fix("a", "t3", 2), fix("a", "t9", 1), fix("c", "n/a", 1)]
+    record = spark.createDataFrame([r[:7] for r in old], columns)
+    releases = spark.createDataFrame(new, columns + ", released_at timestamp_ntz")
+    expected = {fix("a", "t1", 2), fix("a", "t3", 2), fix("b", "t1"), fix("b", None), fix("A", "t1"), fix("c", "n/a", 1)}
+    refreshed = T.refresh_tracks(record, releases)
+    assert sorted(map(tuple, refreshed.collect()), key=str) == sorted(expected, key=str)
+    # Merging release by release, in any order and twice, changes nothing.
+    stepwise = record
+    for day in (2, 1, 2):
+        stepwise = T.refresh_tracks(stepwise, releases.where(f"day(released_at) = {day}"))
+    assert sorted(map(tuple, stepwise.collect()), key=str) == sorted(expected, key=str)
+    with pytest.raises(ValueError, match="wmo_wind.*wmo_pres"):
+        T.refresh_tracks(record.drop("wmo_wind", "wmo_pres"), releases)
