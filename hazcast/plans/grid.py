@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazcast.operators import grid as G
+from hazcast.operators.netcdf_grids import decode_grids
 from hazcast.session import job_folder
 from hazcast.sources import tables
 from hazcast.sources.sinks import write_and_read, write_table
@@ -15,6 +16,7 @@ from hazcast.sources.store import upsert_partitioned
 
 # Archive folder whose files feed the series, and the default period.
 GRID_FOLDER = "/archive/rain/grid"
+NETCDF_FOLDER = "/archive/rain/netcdf"
 PERIOD_START = dt.date(2024, 1, 1)
 PERIOD_END = dt.date(2024, 12, 31)
 
@@ -49,6 +51,26 @@ def ingest_grid_files(spark: SparkSession, tables_dir: str, folder: str = GRID_F
     return stored.select(*G.GRID_COLUMNS)
 
 
+def grid_netcdf_ingest(spark: SparkSession, tables_dir: str, folder: str = NETCDF_FOLDER) -> DataFrame:
+    """Decode the classic NetCDF files of an archive folder into one long cell table, stored by year.
+
+    Every file is read once. Unusable files give no cells; they are listed in
+    a quarantine table with the reason. A folder without a grid file is an
+    error.
+    """
+    archive = tables.grid_archive(spark, tables_dir)
+    files = archive.where(G.in_folder(F.col("path"), folder))
+    if files.select("file_id").isEmpty():
+        raise ValueError(f"no grid file in {folder}")
+    out = job_folder(spark, tables_dir, "netcdf_grid")
+    decoded = write_and_read(
+        decode_grids(files).withColumn("usable", F.col("reason").isNull()).withColumn("year", F.year("obs_time")),
+        out + "/decoded", partition_by=["usable", "year"])
+    rejected = decoded.where("NOT usable").select("file_id", "reason")
+    write_table(files.select("file_id", "path").join(rejected, "file_id"), out + "/quarantine")
+    return decoded.where("usable").select(*G.GRID_COLUMNS)
+
+
 def clip_grid_to_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every grid row once per region whose rain box holds its cell."""
     out = G.clip_regions(tables.rain_grid(spark, tables_dir), tables.regions(spark, tables_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "rain_grid", "grid_files", "regions", "daily_rain", "storm_fixes",
-    "track_releases", "risk_forecasts", "alert_log",
+    "grid_archive", "track_releases", "risk_forecasts", "alert_log",
 )
 
 
@@ -32,6 +32,10 @@ def grid_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "grid_files")
 
 
+def grid_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "grid_archive")
+
+
 def regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "regions")
 
