@@ -141,19 +141,19 @@ def deliver_alerts(spark: SparkSession, tables_dir: str,
     Attempts are added to a log in the working folder. An alert that either
     this log or the alert log shows as delivered is not sent again.
 
-    Without a transport, messages go to an outbox folder in the working
+    Without a transport, messages go to an outbox table in the working
     folder; pass :class:`~hazcast.operators.delivery.HttpTopicTransport` to
     post them to a push-notification topic.
     """
     folder = job_folder(spark, tables_dir, "alert_delivery")
-    transport = transport or D.FolderTransport(folder + "/outbox")
+    run = uuid.uuid4().hex
     ensure_checkpoint_dir(spark)
     log = tables.alert_log(spark, tables_dir)
     if path_exists(spark, folder + "/log"):
         log = log.unionByName(spark.read.schema(log.schema).parquet(folder + "/log"))
     due = FC.pending(risk_alerts(spark, tables_dir), log)
     tries = due.select("region", "obs_date", "hazard", (F.col("attempts") + 1).alias("attempt")).checkpoint()
-    status = write_and_read(D.deliver(due, transport), f"{folder}/status/{uuid.uuid4().hex}")
+    status = write_and_read(D.deliver(due, transport or f"{folder}/outbox/{run}"), f"{folder}/status/{run}")
     sent = status.join(tries, ["region", "obs_date", "hazard"]).withColumn("sent_at", F.current_timestamp())
     (sent.select(*[F.col(c.name).cast(c.dataType) for c in log.schema])
      .write.mode("append").parquet(folder + "/log"))

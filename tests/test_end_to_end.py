@@ -2,8 +2,6 @@
 
 # Track fixes, forecasts and alerts built in these tests are made up for the tests.
 
-import os
-
 from hazcast.__main__ import jobs, main
 from hazcast.plans import forecasts, scoring, training
 from hazcast.session import job_folder
@@ -15,13 +13,8 @@ def test_pending_alerts_are_delivered_to_the_outbox(spark):
     pending = forecasts.pending_alerts(spark, folder).count()
     status = forecasts.deliver_alerts(spark, folder).collect()
     assert len(status) == pending and {r.status for r in status} <= {"delivered"}
-    outbox = job_folder(spark, folder, "alert_delivery", "outbox")
-    sent = os.listdir(outbox) if pending else []
-    assert len(sent) == pending
-    one = status[0] if status else None
-    if one is not None:
-        with open(os.path.join(outbox, f"{one.alert_id}.txt"), encoding="utf-8") as fh:
-            assert fh.read() == one.message
+    sent = spark.read.parquet(job_folder(spark, folder, "alert_delivery", "outbox") + "/*").collect()
+    assert sorted((r.alert_id, r.message) for r in sent) == sorted((r.alert_id, r.message) for r in status)
 
 
 def test_train_score_alert_and_summarise(spark):
