@@ -69,6 +69,12 @@ def parse_time_strict(c: Column | str, what: str = "time") -> Column:
                   ).otherwise(parsed)
 
 
+def parse_date_strict(c: Column | str) -> Column:
+    """Text ``yyyy-MM-dd`` to a date; anything else fails the job, missing text included."""
+    raw = _col(c)
+    return parse_time_strict(F.concat(F.coalesce(raw, F.lit("missing date")), F.lit(" 00:00:00")), "date").cast("date")
+
+
 def as_flag(cond: Column) -> Column:
     """Boolean to 0/1; null counts as false."""
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))

@@ -164,3 +164,15 @@ def pending(alert_rows: DataFrame, log: DataFrame) -> DataFrame:
     return (joined.where(~F.coalesce(F.col("delivered"), F.lit(False)))
             .withColumn("attempts", F.coalesce("attempts", F.lit(0)))
             .drop("delivered"))
+
+
+def withdrawn(current: DataFrame, log: DataFrame, threshold: float = M.HIGH_RISK) -> DataFrame:
+    """Delivered alerts whose current probability is at or below the threshold.
+
+    An alert without a current probability is not contradicted and gives no row.
+    """
+    delivered = (log.where("status_code = 200").groupBy("region", "obs_date", "hazard")
+                 .agg(F.min("sent_at").alias("delivered_at")))
+    corrected = long_probs(current, extra=["issued_at"]).where(F.col("prob") <= threshold)
+    return delivered.join(corrected, ["region", "obs_date", "hazard"]).select(
+        "region", "obs_date", "hazard", "prob", "delivered_at", F.col("issued_at").alias("corrected_at"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hazcast.functions.values import missing_rain
 from hazcast.operators.ranking import global_position
+from hazcast.operators.series import trailing_sums
 from hazcast.operators.spatial import (attach_boxes, region_boxes, size_checked_broadcast,
                                        within_boxes)
 
@@ -141,8 +142,8 @@ def file_profile(files: DataFrame, grid: DataFrame) -> DataFrame:
         "first_time", "last_time", F.coalesce(F.col("n_cells").cast("long"), zero).alias("n_cells"))
 
 
-def newest_rows(rows: DataFrame) -> DataFrame:
-    """Per cell and time step, the distinct rows of the newest file among ``rows``.
+def newest_sets(rows: DataFrame) -> DataFrame:
+    """Per cell and time step, the distinct rows of the newest file among ``rows``, in the array ``kept``.
 
     Newest is the latest ``received_at``, ties to the larger ``file_id``. The
     distinct rows per cell collapse map-side (a set aggregate), so a file
@@ -154,7 +155,12 @@ def newest_rows(rows: DataFrame) -> DataFrame:
     per_cell = rows.groupBy("obs_time", "lat", "lon").agg(F.collect_set(cand).alias("_rows"))
     newest = F.array_max(F.transform("_rows", lambda r: F.struct(r["received_at"], r["file_id"])))
     kept = F.filter("_rows", lambda r: F.struct(r["received_at"], r["file_id"]) == newest)
-    return (per_cell.select("obs_time", "lat", "lon", F.explode(kept).alias("_r"))
+    return per_cell.select("obs_time", "lat", "lon", kept.alias("kept"))
+
+
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """The rows of :func:`newest_sets`, one by one."""
+    return (newest_sets(rows).select("obs_time", "lat", "lon", F.explode("kept").alias("_r"))
             .select(F.col("_r.file_id").alias("file_id"), "obs_time", "lat", "lon",
                     F.col("_r.rain").alias("rain"), F.col("_r.received_at").alias("received_at")))
 
@@ -167,8 +173,7 @@ def latest_cell_values(grid: DataFrame, files: DataFrame,
     broadcast semi-join, before the shuffle); the newest-file choice is per
     cell, so the cells that remain get the same rows.
     """
-    rows = of_files(grid, files, extra=["received_at"]).select(
-        "file_id", "obs_time", "lat", "lon", missing_rain("rain").alias("rain"), "received_at")
+    rows = file_rows(grid, files)
     if regions is not None:
         rows = within_boxes(rows, region_boxes(regions, "rain"))
     return newest_rows(rows)
@@ -185,3 +190,62 @@ def regional_series_from_cells(kept: DataFrame, regions: DataFrame | None,
     return clipped.groupBy("region", "obs_time").agg(
         F.avg("rain").alias("rainfall_mm"), F.count("rain").alias("n_cells"),
         F.max("received_at").alias("last_received"))
+
+
+def mean_rain(rows: Column) -> Column:
+    """Mean of the values that the array's rows have; null if none has one."""
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("n"))
+    return F.aggregate(
+        F.filter(rows, lambda r: r["rain"].isNotNull()), start,
+        lambda a, r: F.struct((a["total"] + r["rain"]).alias("total"), (a["n"] + 1).alias("n")),
+        lambda a: F.try_divide(a["total"], a["n"]))
+
+
+def file_rows(grid: DataFrame, files: DataFrame) -> DataFrame:
+    """Canonical rows of the given files with the time at which their file arrived."""
+    return of_files(grid, files, extra=["received_at"]).select(
+        "file_id", "obs_time", "lat", "lon", missing_rain("rain").alias("rain"), "received_at")
+
+
+def cell_hazard(grid: DataFrame, files: DataFrame, steps: int = 7, q: float = 0.9) -> DataFrame:
+    """Per cell: mean and greatest rain, and the greatest and the ``q`` quantile of its trailing sums.
+
+    The newest file wins per cell and time step. Sums run over the cell's time
+    steps. All that follows the choice of rows is partitioned by cell once.
+    """
+    values = (newest_sets(file_rows(grid, files)).select("lat", "lon", "obs_time", mean_rain(F.col("kept")).alias("rain"))
+              .repartition("lat", "lon"))
+    sums = trailing_sums(values, value="rain", widths=(steps,), keys=("lat", "lon"), order="obs_time", prefix="sum_")
+    total = f"sum_{steps}d"
+    record = F.min(F.when(F.col("rain").isNotNull(), F.struct((-F.col("rain")).alias("r"), "obs_time")))
+    return (sums.groupBy("lat", "lon").agg(
+        F.count("rain").alias("n_values"), F.avg("rain").alias("mean_mm"), F.max("rain").alias("max_mm"),
+        record.alias("_record"), F.max(total).alias("max_7d_mm"), F.percentile(total, F.lit(q)).alias("threshold_mm"))
+        .select("lat", "lon", "n_values", "mean_mm", "max_mm", F.col("_record.obs_time").alias("max_time"), "max_7d_mm",
+                "threshold_mm"))
+
+
+def revisions(grid: DataFrame, files: DataFrame) -> DataFrame:
+    """How newer files change the values of older ones, per pair of files with common points.
+
+    Rows are gathered by point (cell and time step), where repeated ones
+    collapse before the shuffle. Only files that meet at a point are paired.
+    """
+    row = F.struct("received_at", "file_id", "rain")
+    points = file_rows(grid, files).groupBy("obs_time", "lat", "lon").agg(F.collect_set(row).alias("rows"))
+    order = F.array_sort(F.array_distinct(F.transform("rows", lambda r: F.struct(r["received_at"], r["file_id"]))))
+    values = F.transform(order, lambda f: F.struct(
+        f["file_id"].alias("file_id"), mean_rain(F.filter("rows", lambda r: r["file_id"] == f["file_id"])).alias("rain")))
+    met = points.select(values.alias("v")).where(F.size("v") > 1)
+    pairs = F.flatten(F.transform("v", lambda old, i: F.transform(
+        F.slice("v", i + 2, F.size("v")), lambda new: F.struct(old.alias("old"), new.alias("new")))))
+    pair = met.select(F.explode(pairs).alias("p")).select(
+        F.col("p.old.file_id").alias("old_file_id"), F.col("p.new.file_id").alias("new_file_id"),
+        F.col("p.old.rain").alias("old"), F.col("p.new.rain").alias("new"))
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    change = F.abs(F.col("new") - F.col("old"))
+    return pair.groupBy("old_file_id", "new_file_id").agg(
+        F.count_if(both).alias("n_both"), F.count_if(F.col("old").isNull() & F.col("new").isNotNull()).alias("n_filled"),
+        F.count_if(F.col("old").isNotNull() & F.col("new").isNull()).alias("n_lost"),
+        F.avg(F.when(both, F.col("old"))).alias("mean_old"), F.avg(F.when(both, F.col("new"))).alias("mean_new"),
+        F.avg(change).alias("mean_abs_change"), F.max(change).alias("max_abs_change"))

@@ -145,3 +145,18 @@ def monthly_totals(series: DataFrame, keys: Sequence[str] = ("region",)) -> Data
     return (series.groupBy(*keys, month_start("obs_date").alias("month_start"))
             .agg(F.coalesce(F.sum("rainfall_mm"), F.lit(0.0)).alias("rainfall_mm"),
                  F.count(F.lit(1)).alias("n_days")))
+
+
+def episodes(days: DataFrame, keys: Sequence[str] = ("region",)) -> DataFrame:
+    """Runs of successive calendar dates, each as one row.
+
+    ``days`` holds only the days that belong to a run, once each, with
+    rainfall_mm, rain_7d and cyclone_day. Dates minus their position are equal
+    within a run.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy("obs_date"))
+    return (days.withColumn("_run", F.date_sub("obs_date", position)).groupBy(*keys, "_run").agg(
+        F.min("obs_date").alias("start_date"), F.max("obs_date").alias("end_date"),
+        F.count(F.lit(1)).cast("int").alias("n_days"),
+        F.coalesce(F.sum("rainfall_mm"), F.lit(0.0)).alias("total_mm"), F.max("rain_7d").alias("peak_7d_mm"),
+        F.sum("cyclone_day").cast("int").alias("storm_days")).drop("_run"))

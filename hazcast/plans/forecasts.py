@@ -13,13 +13,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazcast.functions.values import month_start
 from hazcast.operators import delivery as D
 from hazcast.operators import forecasts as FC
 from hazcast.operators import metrics as MT
 from hazcast.plans.series import FLOOD_LABELS_SQL, flood_labels
 from hazcast.session import ensure_checkpoint_dir, job_folder
 from hazcast.sources import tables
-from hazcast.sources.sinks import write_and_read, write_table
+from hazcast.sources.files import read_results
+from hazcast.sources.sinks import replace_years, write_and_read, write_table
 from hazcast.sources.store import path_exists, upsert_partitioned
 
 # The as-of date the registered outlook queries report on.
@@ -107,6 +109,46 @@ def monthly_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_read(monthly, job_folder(spark, tables_dir, "monthly_summary"))
 
 
+def saved_year_results(spark: SparkSession, tables_dir: str, year: int = DEFAULT_AS_OF.year) -> DataFrame:
+    """Save daily scores and monthly summaries by year, then reload one year of both.
+
+    Saving replaces the years it holds and leaves others alone.
+    """
+    folder = job_folder(spark, tables_dir, "results")
+    scores = current(spark, tables_dir).persist()
+    replace_years(scores, folder + "/daily", "obs_date")
+    replace_years(FC.monthly_summary(scores), folder + "/monthly", "month_start")
+    scores.unpersist()
+    return reload_year(spark, folder, year)
+
+
+def reload_year(spark: SparkSession, folder: str, year: int) -> DataFrame:
+    """Saved daily scores of a year, each with its region's summary of the month."""
+    monthly = read_results(spark, folder + "/monthly", year).select(
+        "region", "month_start", F.col("rainfall_mm").alias("month_rainfall_mm"),
+        F.col("flood_prob").alias("month_flood_prob"), F.col("cyclone_prob").alias("month_cyclone_prob"),
+        F.col("cyclone_flag").alias("month_storm_days"))
+    daily = read_results(spark, folder + "/daily", year).select(
+        "region", "obs_date", "rainfall_mm", "flood_prob", "cyclone_prob", "cyclone_flag",
+        month_start("obs_date").alias("month_start"))
+    return daily.join(monthly, ["region", "month_start"]).select(
+        *[c for c in daily.columns if c != "month_start"], "month_start", *monthly.columns[2:])
+
+
+def forecast_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hazard and tenth of probability: mean probability against how often the hazard occurred."""
+    scores = current(spark, tables_dir)
+    floods = scores.join(flood_labels(spark, tables_dir).select("region", "obs_date", "flooded"), ["region", "obs_date"])
+    pairs = (floods.select(F.lit("flood").alias("hazard"), F.col("flood_prob").alias("prob"), F.col("flooded").alias("occurred"))
+             .union(scores.select(F.lit("cyclone"), "cyclone_prob", "cyclone_flag")))
+    return MT.calibration(pairs, "prob", "occurred", keys=["hazard"])
+
+
+def withdrawn_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered alerts that the current forecast no longer supports."""
+    return FC.withdrawn(current(spark, tables_dir), tables.alert_log(spark, tables_dir))
+
+
 def monthly_risk_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly mean probability per hazard, long form, for charts."""
     return FC.monthly_risk_series(FC.monthly_summary(current(spark, tables_dir)))
@@ -381,3 +423,30 @@ LEFT JOIN ({_LOG_SUMMARY_SQL}) s
   ON a.region = s.region AND a.obs_date = s.obs_date AND a.hazard = s.hazard
 WHERE NOT coalesce(s.delivered, false)
 """
+
+SAVED_YEAR_RESULTS_SQL = f"""
+SELECT c.region, c.obs_date, c.rainfall_mm, c.flood_prob, c.cyclone_prob, c.cyclone_flag, m.month_start,
+       m.rainfall_mm AS month_rainfall_mm, m.flood_prob AS month_flood_prob, m.cyclone_prob AS month_cyclone_prob,
+       m.cyclone_flag AS month_storm_days
+FROM ({CURRENT_FORECASTS_SQL}) c JOIN ({MONTHLY_RISK_SUMMARY_SQL}) m
+  ON c.region = m.region AND date_trunc('month', c.obs_date) = m.month_start
+WHERE year(c.obs_date) = {DEFAULT_AS_OF.year}
+"""
+
+FORECAST_CALIBRATION_SQL = f"""
+WITH c AS ({CURRENT_FORECASTS_SQL}),
+p AS (SELECT 'flood' AS hazard, flood_prob AS prob, flooded AS occurred
+      FROM c JOIN ({FLOOD_LABELS_SQL}) USING (region, obs_date)
+      UNION ALL SELECT 'cyclone', cyclone_prob, cyclone_flag FROM c)
+SELECT hazard, CAST((SELECT count(*) FROM (VALUES (0.1::DOUBLE), (0.2), (0.3), (0.4), (0.5), (0.6), (0.7), (0.8), (0.9)) v(edge)
+                     WHERE prob >= edge) AS INTEGER) AS tenth,
+       count(*) AS n_days, avg(prob) AS mean_prob, avg(occurred) AS observed_share
+FROM p WHERE prob IS NOT NULL GROUP BY ALL
+"""
+
+WITHDRAWN_ALERTS_SQL = f"""
+WITH d AS (SELECT region, obs_date, hazard, min(sent_at) AS delivered_at FROM alert_log WHERE status_code = 200 GROUP BY ALL),
+p AS (SELECT region, obs_date, issued_at AS corrected_at, 'flood' AS hazard, flood_prob AS prob FROM ({CURRENT_FORECASTS_SQL})
+      UNION ALL SELECT region, obs_date, issued_at, 'cyclone', cyclone_prob FROM ({CURRENT_FORECASTS_SQL}))
+SELECT region, obs_date, hazard, prob, delivered_at, corrected_at FROM d JOIN p USING (region, obs_date, hazard) WHERE prob <= 0.7
+"""

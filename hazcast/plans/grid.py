@@ -95,6 +95,18 @@ def grid_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.file_profile(tables.grid_files(spark, tables_dir), tables.rain_grid(spark, tables_dir))
 
 
+def grid_revision_audit(spark: SparkSession, tables_dir: str, folder: str = GRID_FOLDER) -> DataFrame:
+    """How much each newer grid file changes the rainfall of the older files it overlaps."""
+    files = G.usable_files(tables.grid_files(spark, tables_dir), folder)
+    return G.revisions(tables.rain_grid(spark, tables_dir).select(*G.GRID_COLUMNS), files)
+
+
+def cell_flood_hazard_map(spark: SparkSession, tables_dir: str, folder: str = GRID_FOLDER) -> DataFrame:
+    """Mean, record day and 7-step flood threshold of every grid cell."""
+    files = G.usable_files(tables.grid_files(spark, tables_dir), folder)
+    return G.cell_hazard(tables.rain_grid(spark, tables_dir).select(*G.GRID_COLUMNS), files)
+
+
 def daily_series_from_grid(spark: SparkSession, tables_dir: str, folder: str = GRID_FOLDER,
                            start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
     """Regional daily series from the usable files of the archive (no write)."""
@@ -236,3 +248,36 @@ FROM k JOIN ({_RAIN_BOXES_SQL}) b
   ON k.lat BETWEEN b.lat_min AND b.lat_max AND k.lon BETWEEN b.lon_min AND b.lon_max
 GROUP BY b.region, k.obs_time
 """
+
+# Mean of the distinct non-missing values of each file at each point.
+_FILE_POINTS_SQL = f"""
+SELECT file_id, received_at, obs_time, lat, lon, avg(DISTINCT r) AS rain
+FROM (SELECT g.file_id, u.received_at, g.obs_time, g.lat, g.lon, {_CLEAN_RAIN_SQL.replace('rain', 'g.rain')} AS r
+      FROM rain_grid g JOIN ({_USABLE_SQL}) u USING (file_id))
+GROUP BY ALL
+"""
+
+GRID_REVISION_AUDIT_SQL = f"""
+WITH p AS ({_FILE_POINTS_SQL})
+SELECT o.file_id AS old_file_id, n.file_id AS new_file_id,
+       count(o.rain + n.rain) AS n_both,
+       count(CASE WHEN o.rain IS NULL THEN n.rain END) AS n_filled,
+       count(CASE WHEN n.rain IS NULL THEN o.rain END) AS n_lost,
+       avg(CASE WHEN n.rain IS NOT NULL THEN o.rain END) AS mean_old,
+       avg(CASE WHEN o.rain IS NOT NULL THEN n.rain END) AS mean_new,
+       avg(abs(n.rain - o.rain)) AS mean_abs_change, max(abs(n.rain - o.rain)) AS max_abs_change
+FROM p o JOIN p n ON o.obs_time = n.obs_time AND o.lat = n.lat AND o.lon = n.lon
+  AND (o.received_at, o.file_id) < (n.received_at, n.file_id)
+GROUP BY ALL
+"""
+
+CELL_FLOOD_HAZARD_MAP_SQL = f"""
+WITH v AS (SELECT obs_time, lat, lon, arg_max(coalesce(rain, -1), (received_at, file_id)) AS newest
+           FROM ({_FILE_POINTS_SQL}) GROUP BY ALL),
+s AS (SELECT lat, lon, obs_time, nullif(newest, -1) AS rain,
+             sum(nullif(newest, -1)) OVER (PARTITION BY lat, lon ORDER BY obs_time ROWS 6 PRECEDING) AS rain_7d FROM v)
+SELECT lat, lon, count(rain) AS n_values, avg(rain) AS mean_mm, max(rain) AS max_mm,
+       arg_max(obs_time, (rain, -epoch(obs_time))) FILTER (rain IS NOT NULL) AS max_time,
+       max(rain_7d) AS max_7d_mm, quantile_cont(rain_7d, 0.9) AS threshold_mm
+FROM s GROUP BY lat, lon
+"""

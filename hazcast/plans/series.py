@@ -77,6 +77,11 @@ def approx_flood_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("region", "obs_date", "rain_7d", "threshold", "flooded")
 
 
+def flooded_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flood-labelled days with their rainfall."""
+    return S.label_by_quantile(_rain_7d(spark, tables_dir)).where("flooded = 1")
+
+
 def flood_positive_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region: days in the series and flood-labelled days."""
     labels = flood_labels(spark, tables_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazcast.operators import series as S
 from hazcast.operators import storms as T
-from hazcast.plans.series import DAILY_SERIES_SQL, load_series
+from hazcast.plans.series import DAILY_SERIES_SQL, FLOOD_LABELS_SQL, flooded_days, load_series
 from hazcast.session import job_folder
 from hazcast.sources import tables
 from hazcast.sources.sinks import write_and_read, write_table
@@ -93,6 +93,11 @@ def region_storm_season_summary(spark: SparkSession, tables_dir: str) -> DataFra
     return T.season_profile(tables.storm_fixes(spark, tables_dir), tables.regions(spark, tables_dir))
 
 
+def flood_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flood labels as episodes: successive flooded days, their rainfall and the storms near them."""
+    return S.episodes(_regional_storm_days(spark, tables_dir, flooded_days(spark, tables_dir)))
+
+
 CYCLONE_TABLE_COLUMNS = ["region", "obs_date", "rainfall_mm", "rain_3d", "rain_7d", "rain_10d",
                          "wind", "pressure", "cyclone_day"]
 
@@ -305,3 +310,13 @@ UNION ALL
 SELECT DISTINCT sid, basin, iso_time, lat, lon, wmo_wind, wmo_pres, CAST(NULL AS TIMESTAMP)
 FROM storm_fixes ANTI JOIN latest USING (sid)
 """
+
+FLOOD_EPISODES_SQL = f"""
+WITH d AS (SELECT l.region, l.obs_date, l.rain_7d, s.rainfall_mm, f.cyclone_day,
+                  l.obs_date - CAST(row_number() OVER (PARTITION BY l.region ORDER BY l.obs_date) AS INTEGER) AS run
+           FROM ({FLOOD_LABELS_SQL}) l JOIN ({DAILY_SERIES_SQL}) s USING (region, obs_date)
+           JOIN ({STORM_DAY_FLAGS_SQL}) f USING (region, obs_date) WHERE l.flooded = 1)
+SELECT region, min(obs_date) AS start_date, max(obs_date) AS end_date, CAST(count(*) AS INTEGER) AS n_days,
+       coalesce(sum(rainfall_mm), 0.0) AS total_mm, max(rain_7d) AS peak_7d_mm, CAST(sum(cyclone_day) AS INTEGER) AS storm_days
+FROM d GROUP BY region, run
+"""

@@ -7,16 +7,25 @@ Files with a header and no rows contribute nothing.
 
 from __future__ import annotations
 
+import csv
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
+from hazcast.functions.values import nan_to_null, parse_date_strict
 from hazcast.operators.storms import REQUIRED_STORM_COLUMNS, require_columns, trim_headers
 
 # Column names of the yearly daily-rainfall files.
 DAILY_CSV_SCHEMA = StructType([StructField("Date", DateType()),
                                StructField("Rainfall_mm", DoubleType())])
 
+# Columns of yearly files that come in mixed layouts, and header lines read at once.
+MIXED_COLUMNS = ("region", "Date", "Rainfall_mm")
+HEADER_READERS = 16
+
 # Yearly file names carry the region: <region>_daily_<year>.csv
 DAILY_FILE_NAME = r"^(.+)_daily_[0-9]{4}\.csv$"
 
@@ -79,6 +88,65 @@ def read_daily_nonempty(spark: SparkSession, paths: str | list[str],
     return df
 
 
+def _csv_files(spark: SparkSession, path: str) -> list[str]:
+    """All CSV files below a folder."""
+    jpath, fs = _fs(spark, path)
+    if not fs.exists(jpath):
+        raise FileNotFoundError(f"no such file or folder: {path}")
+    found, listing = [], fs.listFiles(jpath, True)
+    while listing.hasNext():
+        name = listing.next().getPath()
+        if name.getName().lower().endswith(".csv"):
+            found.append(name.toString())
+    return found
+
+
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """Column names in the first line of a CSV file; none for an empty file."""
+    jvm = spark.sparkContext._jvm
+    jpath, fs = _fs(spark, path)
+    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(jpath), "UTF-8"))
+    try:
+        line = lines.readLine()
+    finally:
+        lines.close()
+    return tuple(next(csv.reader([line.removeprefix("\ufeff")]))) if line else ()
+
+
+def read_mixed_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Yearly rainfall CSVs below a folder as one series, whatever the order and number of their columns.
+
+    Files are grouped by their header line and each group is one scan. Values
+    go to region, Date and Rainfall_mm by column name; other columns are not
+    read, and files without Rainfall_mm have missing rainfall. Repeated rows
+    stay. A missing region or Date column, a date that is not yyyy-MM-dd, a
+    number that is none, and files without a single row are errors.
+    """
+    with ThreadPoolExecutor(HEADER_READERS) as readers:
+        names = _csv_files(spark, path)
+        headers = list(readers.map(lambda name: _header(spark, name), names))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for name, header in zip(names, headers):
+        if header:
+            layouts.setdefault(header, []).append(name)
+    parts = []
+    for header, own in layouts.items():
+        if missing := [c for c in ("region", "Date") if c not in header]:
+            raise ValueError(f"missing required columns: {missing} in {own[0]}")
+        # Columns are named by their place, as a header may repeat a name that is not needed.
+        place = {c: f"c{header.index(c)}" for c in MIXED_COLUMNS if c in header}
+        schema = StructType([StructField(f"c{i}", DoubleType() if c == "Rainfall_mm" else StringType())
+                             for i, c in enumerate(header)])
+        rows = spark.read.schema(schema).options(header=True, mode="FAILFAST", escape='"').csv(own)
+        rain = F.col(place["Rainfall_mm"]) if "Rainfall_mm" in place else F.lit(None).cast("double")
+        parts.append(rows.select(F.coalesce(place["region"], F.lit("")).alias("region"),
+                                 parse_date_strict(place["Date"]).alias("obs_date"), nan_to_null(rain).alias("rainfall_mm")))
+    series = reduce(DataFrame.unionByName, parts) if parts else None
+    if series is None or series.isEmpty():
+        raise ValueError(f"no daily rainfall rows in {path}")
+    return series
+
+
 def read_tracks(spark: SparkSession, path: str,
                 columns: tuple[str, ...] = REQUIRED_STORM_COLUMNS) -> DataFrame:
     """Storm-track CSV with every column as text; padded headers trimmed.
@@ -92,5 +160,12 @@ def read_tracks(spark: SparkSession, path: str,
 
 
 def read_results(spark: SparkSession, root: str, year: int) -> DataFrame:
-    """One year of a table stored partitioned by ``year`` (only that folder is read)."""
-    return spark.read.parquet(root).where(F.col("year") == year)
+    """One year of a table stored partitioned by ``year``; a year that was never saved is an error.
+
+    Only that year's folder is listed and read.
+    """
+    folder = f"{root.rstrip('/')}/year={year}"
+    jpath, fs = _fs(spark, folder)
+    if not fs.exists(jpath):
+        raise FileNotFoundError(f"no saved results of {year} in {root}")
+    return spark.read.option("basePath", root).parquet(folder)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
@@ -24,6 +25,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     return path
 
 
+def replace_years(df: DataFrame, path: str, date: str) -> str:
+    """Store rows in one folder per calendar year of ``date``; years that df lacks stay as they are."""
+    (df.withColumn("year", F.year(date)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year").parquet(path))
+    return path
+
+
 def read_written(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Read a table written by :func:`write_table` with ``like``'s schema and column order."""
     reader = spark.read.schema(like.schema).format(fmt)

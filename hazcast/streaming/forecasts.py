@@ -126,4 +126,4 @@ def stream_alert_delivery(spark: SparkSession, source_dir: str, schema: StructTy
     query = run_stream(alerts, send, checkpoint, until_caught_up=until_caught_up, name="alert_delivery")
     if not until_caught_up:
         return query
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{folder}/log")
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{folder}/log").drop("batch_id")

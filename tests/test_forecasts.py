@@ -8,9 +8,13 @@ from hazcast.operators import delivery as D
 from hazcast.operators import forecasts as FC
 from hazcast.operators import metrics as MT
 from hazcast.plans import forecasts as P
+from hazcast.sources.sinks import replace_years
 from tests.conftest import compare_with_sql, tables_dir
 
 SQL_CASES = [
+    (P.saved_year_results, P.SAVED_YEAR_RESULTS_SQL),
+    (P.forecast_calibration, P.FORECAST_CALIBRATION_SQL),
+    (P.withdrawn_alerts, P.WITHDRAWN_ALERTS_SQL),
     (P.latest_forecasts, P.LATEST_FORECASTS_SQL),
     (P.risk_decisions, P.RISK_DECISIONS_SQL),
     (P.cyclone_accuracy, P.CYCLONE_ACCURACY_SQL),
@@ -130,3 +134,45 @@ def test_delivery_failure_marks_only_that_alert(spark, tmp_path):
     rows = {r.region: r for r in D.deliver(alerts, Flaky(str(tmp_path))).collect()}
     assert rows["A"].status == "delivered" and rows["B"].status == "failed"
     assert (tmp_path / f"{rows['A'].alert_id}.txt").read_text(encoding="utf-8") == "msg one"
+
+
+def test_calibration_counts_boundaries_exactly(spark):
+    probs = [k / 10 for k in range(11)] + [0.29999999999999993, 0.7000000000000001, -0.5, 1.5, None]
+    df = spark.createDataFrame([("h", p, int(p is not None and p > 0.65)) for p in probs], "hazard string, prob double, y int")
+    got = {r.tenth: r for r in MT.calibration(df, "prob", "y", ["hazard"]).collect()}
+    assert {k: r.n_days for k, r in got.items()} == {0: 2, 1: 1, 2: 2, 3: 1, 4: 1, 5: 1, 6: 1, 7: 2, 8: 1, 9: 3}
+    assert (got[0].mean_prob, got[9].observed_share, got[6].observed_share) == (-0.25, 1.0, 0.0)
+
+
+def test_withdrawn_alerts_are_delivered_and_contradicted(spark):
+    d, t = dt.date(2024, 7, 1), dt.datetime(2024, 6, 30)
+    probs = {"fell": 0.2, "edge": 0.7, "stands": 0.71, "unknown": None, "failed": 0.1}
+    current = spark.createDataFrame([(r, d, 0.0, p, 0.0, 0, 1, t) for r, p in probs.items()],
+                                    "region string, obs_date date, rainfall_mm double, flood_prob double, cyclone_prob double, "
+                                    "cyclone_flag int, run_id bigint, issued_at timestamp_ntz")
+    tries = [(r, d, "flood", t + dt.timedelta(hours=h), 503 if r == "failed" else 200)
+             for r in [*probs, "gone"] for h in (2, 1)]
+    log = spark.createDataFrame(tries, "region string, obs_date date, hazard string, sent_at timestamp_ntz, status_code int")
+    assert sorted(map(tuple, FC.withdrawn(current, log).collect())) == [
+        (r, d, "flood", p, t + dt.timedelta(hours=1), t) for r, p in (("edge", 0.7), ("fell", 0.2))]
+
+
+def test_saving_a_year_again_replaces_only_that_year(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def save(*days):
+        rows = [("A", day, 1.0, prob, 0.5, 1, 1, dt.datetime(2024, 1, 1)) for day, prob in days]
+        scores = spark.createDataFrame(rows, "region string, obs_date date, rainfall_mm double, flood_prob double, "
+                                             "cyclone_prob double, cyclone_flag int, run_id bigint, issued_at timestamp_ntz")
+        replace_years(scores, folder + "/daily", "obs_date")
+        replace_years(FC.monthly_summary(scores), folder + "/monthly", "month_start")
+
+    save((dt.date(2023, 12, 31), 0.1), (dt.date(2024, 1, 1), 0.2), (dt.date(2024, 1, 2), 0.4))
+    save((dt.date(2024, 1, 2), 0.6))
+    one = P.reload_year(spark, folder, 2024)
+    assert [tuple(r) for r in one.collect()] == [
+        ("A", dt.date(2024, 1, 2), 1.0, 0.6, 0.5, 1, dt.date(2024, 1, 1), 1.0, 0.6, 0.5, 1)]
+    assert [r.flood_prob for r in P.reload_year(spark, folder, 2023).collect()] == [0.1]
+    assert {name.split("/year=")[1][:4] for name in one.inputFiles()} == {"2024"}
+    with pytest.raises(FileNotFoundError, match="no saved results of 2022"):
+        P.reload_year(spark, folder, 2022)

@@ -10,6 +10,8 @@ from hazcast.plans.scoring import grid_daily_series
 from tests.conftest import compare_with_sql, tables_dir
 
 SQL_CASES = [
+    (P.grid_revision_audit, P.GRID_REVISION_AUDIT_SQL),
+    (P.cell_flood_hazard_map, P.CELL_FLOOD_HAZARD_MAP_SQL),
     (P.list_grid_files, P.LIST_GRID_FILES_SQL),
     (P.resolve_grid_variables, P.RESOLVE_GRID_VARIABLES_SQL),
     (P.ingest_grid_files, P.INGEST_GRID_FILES_SQL),
@@ -123,3 +125,37 @@ def test_steps_of_one_day_add_up(spark, tmp_path):
     ).write.parquet(f"{tmp_path}/regions.parquet")
     got = {r.obs_date: r.rainfall_mm for r in grid_daily_series(spark, str(tmp_path)).collect()}
     assert got == {day.date(): 7.0, dt.date(2024, 5, 2): None}
+
+
+ARCHIVE_SCHEMA = "file_id bigint, obs_time timestamp_ntz, lat double, lon double, rain double"
+
+
+def _arrivals(spark, *days):
+    return spark.createDataFrame([(k + 1, dt.datetime(2024, 2, day)) for k, day in enumerate(days)],
+                                 "file_id bigint, received_at timestamp_ntz")
+
+
+def test_revisions_pair_only_files_that_meet(spark):
+    t, u = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    # File 2 came first; files 1 and 3 came together. File 4 meets no other file.
+    files = _arrivals(spark, 5, 1, 5, 9)
+    cells = [(2, t, 1.0, 1.0, 2.0), (2, t, 1.0, 1.0, 2.0), (2, t, 1.0, 1.0, 4.0), (1, t, 1.0, 1.0, 8.0),
+             (2, t, 1.0, 2.0, None), (1, t, 1.0, 2.0, 1.0), (2, u, 1.0, 1.0, 5.0), (1, u, 1.0, 1.0, -999.0),
+             (2, u, 1.0, 2.0, 6.0), (1, u, 1.0, 2.0, 5.0), (3, u, 1.0, 2.0, float("nan")), (4, u, 9.0, 9.0, 1.0),
+             (2, t, 3.0, 3.0, None), (3, t, 3.0, 3.0, None), (5, t, 1.0, 1.0, 7.0)]
+    got = G.revisions(spark.createDataFrame(cells, ARCHIVE_SCHEMA), files).collect()
+    assert sorted(map(tuple, got)) == [(1, 3, 0, 0, 1, None, None, None, None), (2, 1, 2, 1, 1, 4.5, 6.5, 3.0, 5.0),
+                                       (2, 3, 0, 0, 1, None, None, None, None)]
+
+
+def test_cell_hazard_takes_the_newest_file_and_skips_missing_steps(spark):
+    day = [dt.datetime(2024, 1, k) for k in range(1, 10)]
+    cells = [(1, day[k], 1.0, 1.0, float(k)) for k in range(9) if k != 4]
+    # The newer file replaces day 8 by the mean of its two values, and day 1 by nothing.
+    cells += [(2, day[8], 1.0, 1.0, 3.0), (2, day[8], 1.0, 1.0, 3.0), (2, day[8], 1.0, 1.0, 11.0), (2, day[0], 1.0, 1.0, -999.0),
+              (2, day[0], 2.0, 1.0, None)]
+    got = G.cell_hazard(spark.createDataFrame(cells, ARCHIVE_SCHEMA), _arrivals(spark, 1, 2)).orderBy("lat").collect()
+    # Kept values: -, 1, 2, 3, 5, 6, 7, 7; trailing sums: -, 1, 3, 6, 11, 17, 24, 31.
+    assert tuple(got[0])[:7] == (1.0, 1.0, 7, 31 / 7, 7.0, day[7], 31.0)
+    assert got[0].threshold_mm == pytest.approx(24 + 0.4 * 7)
+    assert tuple(got[1]) == (2.0, 1.0, 0, None, None, None, None, None)

@@ -94,3 +94,12 @@ def test_approx_threshold_rank_within_bound(spark):
         ranks = [i + 1 for i, x in enumerate(v) if x == row.threshold]
         assert ranks and any(abs(r - 0.9 * n) <= max(1, 0.001 * n) for r in ranks)
     assert exact
+
+
+def test_episodes_end_at_gaps_but_not_at_the_year(spark):
+    rows = [("A", dt.date(2020, 12, 30), 1.0, 9.0, 0), ("A", dt.date(2020, 12, 31), None, 12.0, 1), ("A", dt.date(2021, 1, 1), 2.0, 10.0, 1),
+            ("A", dt.date(2021, 1, 3), None, 8.0, 0), ("B", dt.date(2021, 1, 2), 4.0, 4.0, 0)]
+    days = spark.createDataFrame(rows, "region string, obs_date date, rainfall_mm double, rain_7d double, cyclone_day int")
+    assert sorted(map(tuple, S.episodes(days).collect())) == [
+        ("A", dt.date(2020, 12, 30), dt.date(2021, 1, 1), 3, 3.0, 12.0, 2), ("A", dt.date(2021, 1, 3), dt.date(2021, 1, 3), 1, 0.0, 8.0, 0),
+        ("B", dt.date(2021, 1, 2), dt.date(2021, 1, 2), 1, 4.0, 4.0, 0)]

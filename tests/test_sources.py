@@ -89,3 +89,28 @@ def test_model_save_load_keeps_scores(spark, tmp_path):
     first = ML.positive_probability(model, df, "m", "p").collect()
     again = ML.positive_probability(ML.load(path), df, "m", "p").collect()
     assert first == again
+
+
+def test_mixed_yearly_files_are_matched_by_name(spark, tmp_path):
+    files = {
+        "a/one.csv": 'region,Date,Rainfall_mm\n" Ā, ""x""",2020-01-01,0.1\n" Ā, ""x""",2020-01-01,0.1\n',
+        "two.csv": "note,Rainfall_mm,Date,region,note\nn,,2020-01-02,R,m\nn,NaN,2020-01-03,R,\n",
+        "three.csv": "Date,region\n2020-02-29,R\n", "empty.csv": "", "header.csv": "region,Date,Rainfall_mm\n"}
+    (tmp_path / "a").mkdir()
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    d = dt.date
+    rows = FS.read_mixed_daily(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(
+        [(' Ā, "x"', d(2020, 1, 1), 0.1)] * 2 + [("R", d(2020, 1, 2), None), ("R", d(2020, 1, 3), None),
+                                                  ("R", d(2020, 2, 29), None)], key=str)
+
+
+@pytest.mark.parametrize("text, problem", [
+    ("region,Date\nR,2021-02-29\n", "unparseable date"), ("region,Date\nR,1/2/2021\n", "unparseable date"),
+    ("region,Date\nR,\n", "unparseable date"), ("region,Rainfall_mm\nR,1\n", "missing required columns"),
+    ("region,Date\n", "no daily rainfall rows"), ("region,Date,Rainfall_mm\nR,2021-01-01,wet\n", "wet")])
+def test_mixed_yearly_files_fail_on_bad_input(spark, tmp_path, text, problem):
+    (tmp_path / "one.csv").write_text(text, encoding="utf-8")
+    with pytest.raises(Exception, match=problem):
+        FS.read_mixed_daily(spark, str(tmp_path)).collect()

@@ -10,6 +10,7 @@ from hazcast.plans import storms as P
 from tests.conftest import compare_with_sql, tables_dir
 
 SQL_CASES = [
+    (P.flood_episodes, P.FLOOD_EPISODES_SQL),
     (P.clean_storm_fixes, P.CLEAN_STORM_FIXES_SQL),
     (P.storm_fix_rejects, P.STORM_FIX_REJECTS_SQL),
     (P.storm_record_refresh, P.STORM_RECORD_REFRESH_SQL),
