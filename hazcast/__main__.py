@@ -16,11 +16,11 @@ import datetime as dt
 import inspect
 import sys
 
-from hazcast.plans import forecasts, grid, outlooks, scoring, series, storms, training
+from hazcast.plans import forecasts, grid, outlooks, reviews, scoring, series, storms, training
 from hazcast.session import build_session
 from hazcast.sources.sinks import write_table
 
-MODULES = (series, storms, grid, forecasts, training, scoring, outlooks)
+MODULES = (series, storms, grid, forecasts, training, scoring, outlooks, reviews)
 
 
 def jobs() -> dict:

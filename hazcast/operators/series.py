@@ -160,3 +160,12 @@ def episodes(days: DataFrame, keys: Sequence[str] = ("region",)) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("n_days"),
         F.coalesce(F.sum("rainfall_mm"), F.lit(0.0)).alias("total_mm"), F.max("rain_7d").alias("peak_7d_mm"),
         F.sum("cyclone_day").cast("int").alias("storm_days")).drop("_run"))
+
+
+def fill_days(series: DataFrame, other: DataFrame) -> DataFrame:
+    """Every date of each region, with its value of the series, else the other one (grid_mm), and where it came from."""
+    spans = series.groupBy("region").agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
+    days = spans.select("region", F.explode(F.sequence("first", "last")).alias("obs_date"))
+    both = days.join(series, ["region", "obs_date"], "left").join(other, ["region", "obs_date"], "left")
+    source = F.when(F.col("rainfall_mm").isNotNull(), "series").when(F.col("grid_mm").isNotNull(), "grid").otherwise("none")
+    return both.select("region", "obs_date", F.coalesce("rainfall_mm", "grid_mm").alias("rainfall_mm"), source.alias("source"))

@@ -149,3 +149,20 @@ def regional_storm_days(days: DataFrame, fixes: DataFrame, regions: DataFrame,
     """Storm wind, pressure and flag from fixes inside each region's storm box."""
     summary = daily_summary(fixes_in_regions(fixes, regions), keys=["region"])
     return attach_storms(days, summary, keys=["region"], flag=flag)
+
+
+def located_fixes(raw: DataFrame) -> DataFrame:
+    """Typed fixes with a time; missing readings stay missing."""
+    return parse_tracks(raw).where(F.col("fix_time").isNotNull()).select(
+        "sid", "fix_time", day_of("fix_time").alias("obs_date"), F.col("lat_v").alias("lat"), F.col("lon_v").alias("lon"),
+        F.col("wind_v").alias("wind"), F.col("pres_v").alias("pressure"))
+
+
+def impacts(fixes: DataFrame, regions: DataFrame, series: DataFrame) -> DataFrame:
+    """Per storm and region with a fix in its storm box: times, days, extremes there, and rain on those days."""
+    days = fixes_in_regions(fixes, regions).groupBy("sid", "region", "obs_date").agg(
+        F.min("fix_time").alias("first"), F.max("fix_time").alias("last"), F.max("wind").alias("wind"), F.min("pressure").alias("pressure"))
+    return days.join(series, ["region", "obs_date"], "left").groupBy("sid", "region").agg(
+        F.min("first").alias("first_fix"), F.max("last").alias("last_fix"), F.count(F.lit(1)).cast("int").alias("n_days"),
+        F.max("wind").alias("max_wind"), F.min("pressure").alias("min_pressure"),
+        F.sum("rainfall_mm").alias("rain_mm"), F.max("rainfall_mm").alias("max_rain_mm"))

@@ -32,6 +32,17 @@ def current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.current_forecasts(tables.risk_forecasts(spark, tables_dir))
 
 
+def current_week(spark: SparkSession, tables_dir: str, as_of: dt.date, days: int = 7) -> DataFrame:
+    """Current forecasts from ``as_of`` on for a week, and a row without a date for every region.
+
+    Only the days of that week are read and merged; the regions come from a
+    scan of their column alone.
+    """
+    raw = tables.risk_forecasts(spark, tables_dir)
+    week = raw.where(F.col("obs_date").between(as_of, as_of + dt.timedelta(days=days - 1)))
+    return FC.current_forecasts(week).unionByName(raw.select("region").distinct(), allowMissingColumns=True)
+
+
 def latest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge re-issued forecasts into the stored daily score table.
 
@@ -78,19 +89,19 @@ def flood_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_on_date(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Each region's flood and cyclone probability on the as-of date (0 if none)."""
-    h = FC.horizon_summary(current(spark, tables_dir), as_of)
+    h = FC.horizon_summary(current_week(spark, tables_dir, as_of), as_of)
     return h.select("region", "hazard", F.col("today").alias("prob"))
 
 
 def week_ahead_max(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Highest probability per region and hazard over the as-of date and six days after."""
-    h = FC.horizon_summary(current(spark, tables_dir), as_of)
+    h = FC.horizon_summary(current_week(spark, tables_dir, as_of), as_of)
     return h.select("region", "hazard", "max_prob", "days_covered")
 
 
 def risk_outlook(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per region and hazard: high risk today, this week, or none."""
-    return FC.outlook(current(spark, tables_dir), as_of)
+    return FC.outlook(current_week(spark, tables_dir, as_of), as_of)
 
 
 def daily_outlook_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,6 +56,14 @@ def test_grid_scan_prunes_and_pushes_the_period(spark):
     assert "PushedFilters: [IsNotNull(obs_time), GreaterThanOrEqual(obs_time" in scan
 
 
+def test_outlook_reads_and_merges_only_its_week(spark):
+    for job in (forecasts.risk_on_date, forecasts.week_ahead_max, forecasts.risk_outlook):
+        scans = [line for line in physical_plan(job(spark, tables_dir("sf0.001"))).splitlines() if "risk_forecasts.parquet" in line]
+        week, regions = sorted(scans, key=len, reverse=True)
+        assert "GreaterThanOrEqual(obs_date,2024-07-01), LessThanOrEqual(obs_date,2024-07-07)" in week, week
+        assert "ReadSchema: struct<region:string>" in regions, regions
+
+
 def _combines_before_shuffle(plan: str, marker: str) -> bool:
     """Some exchange sits directly on a partial aggregate whose line contains ``marker``."""
     lines = [line.strip() for line in plan.splitlines()]
