@@ -116,6 +116,8 @@ def stream_alert_delivery(spark: SparkSession, source_dir: str, schema: StructTy
     def send(batch: DataFrame, batch_id: int) -> None:
         part = f"/batch_id={batch_id}"
         if path_exists(spark, f"{folder}/log{part}/_SUCCESS"):
+            # The batch must still be read once, so that its raised alerts enter the state.
+            batch.write.format("noop").mode("overwrite").save()
             return
         status = D.deliver(batch, transport or f"{folder}/outbox{part}", resumed=True)
         (status.select("region", "obs_date", "hazard", F.lit(1).alias("attempt"),
