@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hazcast.functions.values import missing_rain
 from hazcast.operators.ranking import global_position
-from hazcast.operators.series import trailing_sums
+from hazcast.operators.series import label_by_quantile, trailing_sums
 from hazcast.operators.spatial import (attach_boxes, region_boxes, size_checked_broadcast,
                                        within_boxes)
 
@@ -207,15 +207,26 @@ def file_rows(grid: DataFrame, files: DataFrame) -> DataFrame:
         "file_id", "obs_time", "lat", "lon", missing_rain("rain").alias("rain"), "received_at")
 
 
-def cell_hazard(grid: DataFrame, files: DataFrame, steps: int = 7, q: float = 0.9) -> DataFrame:
-    """Per cell: mean and greatest rain, and the greatest and the ``q`` quantile of its trailing sums.
+def cell_sums(grid: DataFrame, files: DataFrame, steps: int = 7) -> DataFrame:
+    """Rain of every cell and time step with its sum over the cell's last ``steps`` time steps, partitioned by cell.
 
-    The newest file wins per cell and time step. Sums run over the cell's time
-    steps. All that follows the choice of rows is partitioned by cell once.
+    The newest file wins per cell and time step.
     """
     values = (newest_sets(file_rows(grid, files)).select("lat", "lon", "obs_time", mean_rain(F.col("kept")).alias("rain"))
               .repartition("lat", "lon"))
-    sums = trailing_sums(values, value="rain", widths=(steps,), keys=("lat", "lon"), order="obs_time", prefix="sum_")
+    return trailing_sums(values, value="rain", widths=(steps,), keys=("lat", "lon"), order="obs_time", prefix="sum_")
+
+
+def flooded_cells(grid: DataFrame, files: DataFrame, steps: int = 7, q: float = 0.9) -> DataFrame:
+    """Cells and time steps whose trailing sum is at or above the cell's own ``q`` quantile, with that sum."""
+    total = f"sum_{steps}d"
+    labelled = label_by_quantile(cell_sums(grid, files, steps), value=total, q=q, keys=("lat", "lon"))
+    return labelled.where("flooded = 1").select("obs_time", "lat", "lon", total)
+
+
+def cell_hazard(grid: DataFrame, files: DataFrame, steps: int = 7, q: float = 0.9) -> DataFrame:
+    """Per cell: mean and greatest rain, and the greatest and the ``q`` quantile of its trailing sums."""
+    sums = cell_sums(grid, files, steps)
     total = f"sum_{steps}d"
     record = F.min(F.when(F.col("rain").isNotNull(), F.struct((-F.col("rain")).alias("r"), "obs_time")))
     return (sums.groupBy("lat", "lon").agg(

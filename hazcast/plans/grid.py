@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazcast.operators import grid as G
+from hazcast.operators.areas import connected_areas
 from hazcast.operators.netcdf_grids import decode_grids
 from hazcast.session import job_folder
 from hazcast.sources import tables
@@ -107,6 +108,18 @@ def cell_flood_hazard_map(spark: SparkSession, tables_dir: str, folder: str = GR
     return G.cell_hazard(tables.rain_grid(spark, tables_dir).select(*G.GRID_COLUMNS), files)
 
 
+def flood_areas(spark: SparkSession, tables_dir: str, folder: str = GRID_FOLDER) -> DataFrame:
+    """Connected flooded areas of the grid at every time step: where, how large and how wet.
+
+    A cell is flooded when its 7-step rainfall reaches the threshold that
+    :func:`cell_flood_hazard_map` gives for it.
+    """
+    files = G.usable_files(tables.grid_files(spark, tables_dir), folder)
+    flooded = G.flooded_cells(tables.rain_grid(spark, tables_dir).select(*G.GRID_COLUMNS), files)
+    return (connected_areas(flooded, "sum_7d")
+            .withColumnsRenamed({"mean": "mean_7d_mm", "peak": "peak_7d_mm"}))
+
+
 def daily_series_from_grid(spark: SparkSession, tables_dir: str, folder: str = GRID_FOLDER,
                            start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
     """Regional daily series from the usable files of the archive (no write)."""
@@ -271,13 +284,32 @@ FROM p o JOIN p n ON o.obs_time = n.obs_time AND o.lat = n.lat AND o.lon = n.lon
 GROUP BY ALL
 """
 
+# Rain of each cell and time step from the newest file, with the cell's 7-step sum.
+_CELL_SUMS_SQL = f"""
+SELECT lat, lon, obs_time, nullif(newest, -1) AS rain,
+       sum(nullif(newest, -1)) OVER (PARTITION BY lat, lon ORDER BY obs_time ROWS 6 PRECEDING) AS rain_7d
+FROM (SELECT obs_time, lat, lon, arg_max(coalesce(rain, -1), (received_at, file_id)) AS newest
+      FROM ({_FILE_POINTS_SQL}) GROUP BY ALL)
+"""
+
 CELL_FLOOD_HAZARD_MAP_SQL = f"""
-WITH v AS (SELECT obs_time, lat, lon, arg_max(coalesce(rain, -1), (received_at, file_id)) AS newest
-           FROM ({_FILE_POINTS_SQL}) GROUP BY ALL),
-s AS (SELECT lat, lon, obs_time, nullif(newest, -1) AS rain,
-             sum(nullif(newest, -1)) OVER (PARTITION BY lat, lon ORDER BY obs_time ROWS 6 PRECEDING) AS rain_7d FROM v)
 SELECT lat, lon, count(rain) AS n_values, avg(rain) AS mean_mm, max(rain) AS max_mm,
        arg_max(obs_time, (rain, -epoch(obs_time))) FILTER (rain IS NOT NULL) AS max_time,
        max(rain_7d) AS max_7d_mm, quantile_cont(rain_7d, 0.9) AS threshold_mm
-FROM s GROUP BY lat, lon
+FROM ({_CELL_SUMS_SQL}) GROUP BY lat, lon
+"""
+
+FLOOD_AREAS_SQL = f"""
+WITH RECURSIVE s AS MATERIALIZED ({_CELL_SUMS_SQL}),
+t AS (SELECT lat, lon, quantile_cont(rain_7d, 0.9) AS threshold FROM s GROUP BY lat, lon),
+f AS MATERIALIZED (SELECT s.obs_time, s.lat, s.lon, s.rain_7d FROM s JOIN t USING (lat, lon) WHERE s.rain_7d >= t.threshold),
+reached AS (
+  SELECT obs_time, lat, lon, lat AS to_lat, lon AS to_lon FROM f
+  UNION
+  SELECT r.obs_time, r.lat, r.lon, f.lat, f.lon FROM reached r JOIN f ON f.obs_time = r.obs_time
+    AND round(abs(f.lat - r.to_lat), 3) <= 0.05 AND round(abs(f.lon - r.to_lon), 3) <= 0.05),
+a AS (SELECT obs_time, lat, lon, min((to_lat, to_lon)) AS area FROM reached GROUP BY obs_time, lat, lon)
+SELECT obs_time, area[1] AS area_lat, area[2] AS area_lon, count(*) AS n_cells,
+       avg(rain_7d) AS mean_7d_mm, max(rain_7d) AS peak_7d_mm
+FROM a JOIN f USING (obs_time, lat, lon) GROUP BY obs_time, area
 """

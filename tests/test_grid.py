@@ -12,6 +12,7 @@ from tests.conftest import compare_with_sql, tables_dir
 SQL_CASES = [
     (P.grid_revision_audit, P.GRID_REVISION_AUDIT_SQL),
     (P.cell_flood_hazard_map, P.CELL_FLOOD_HAZARD_MAP_SQL),
+    (P.flood_areas, P.FLOOD_AREAS_SQL),
     (P.list_grid_files, P.LIST_GRID_FILES_SQL),
     (P.resolve_grid_variables, P.RESOLVE_GRID_VARIABLES_SQL),
     (P.ingest_grid_files, P.INGEST_GRID_FILES_SQL),
