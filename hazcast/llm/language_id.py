@@ -8,9 +8,9 @@ the next shorter context, down to equal chances for all bytes. The counts are
 frozen after training, so a text's code length under a language is the plain
 sum of the costs of its bytes, and the shortest code names the language.
 
-A fitted model bakes the escapes in: every known context has a row with the
-exact cost of each next byte in each language, so scoring reads two tables per
-byte.
+A fitted model keeps every context of the texts it learned from. It holds the
+exact cost in each language of every byte seen after a context, and one escape
+for all bytes not seen there, so its size follows the learned texts.
 
 Defined results: texts that are null or hold no letter are ``und`` with score
 0. Other texts get a learned language; equal code lengths go to the
@@ -33,19 +33,26 @@ from hazcast.llm.textbytes import row_sums, text_blocks
 
 UNDETERMINED = "und"
 ORDER = 3
-# Bounds of the fit: labelled rows read per language, and costs kept
-# (contexts x symbols x languages, four bytes each).
+# Bound of the fit: labelled rows read per language.
 ROWS_PER_LANGUAGE = 20_000
-MAX_COSTS = 4_000_000
 _PIECE = 1 << 18
 
 
 class ContextModel(NamedTuple):
-    """Frozen statistics: byte -> symbol, context -> row, row and symbol -> bits."""
+    """Frozen statistics. Contexts are numbered; 0 is the empty one.
+
+    `grams` are the sorted numbers context x (symbols) + symbol of all bytes
+    seen after a context, and `costs` their bits in each language. `escapes` are
+    the bits that any other byte costs before it is looked up in the context's
+    `suffix`.
+    """
     languages: list[str]
     symbols: np.ndarray
     contexts: np.ndarray
+    grams: np.ndarray
     costs: np.ndarray
+    escapes: np.ndarray
+    suffix: np.ndarray
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,18 +96,16 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE,
-        max_costs: int = MAX_COSTS) -> ContextModel:
+def fit(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> ContextModel:
     """Learn the context trees from rows of text and lang.
 
     At most about rows_per_language texts of each language are read, chosen by
-    a hash of the text; null labels and null texts are left out. The most
-    frequent contexts are kept, so many that the model has max_costs costs.
+    a hash of the text; null labels and texts that are null or empty are left out.
     """
-    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    known = labelled.where("lang IS NOT NULL AND text <> ''").select("lang", "text")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
-        return ContextModel([], *[np.empty(0)] * 3)
+        return ContextModel([], *[np.empty(0)] * 6)
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items()
                            for x in (lang, min(1.0, rows_per_language / n))])
     picked = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
@@ -108,68 +113,64 @@ def fit(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE,
     counts = (picked.mapInArrow(_count_grams, schema).groupBy("lang", "gram")
               .agg(F.sum("n").alias("n")).toArrow())
     names = np.array(counts.column("lang").to_pylist(), object)
-    return _bake(sorted(sizes), names, counts.column("gram").to_numpy(), counts.column("n").to_numpy(),
-                 max_costs)
+    return _bake(sorted(sizes), names, counts.column("gram").to_numpy(), counts.column("n").to_numpy())
 
 
-def _bake(languages: list[str], names: np.ndarray, grams: np.ndarray, counts: np.ndarray,
-          max_costs: int) -> ContextModel:
+def _bake(languages: list[str], names: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> ContextModel:
     seen = np.unique(np.concatenate([(grams >> (8 * k)) & 255 for k in range(ORDER + 1)] + [np.zeros(1, np.int64)]))
-    symbols = np.full(256, len(seen), np.int64)  # one symbol for all bytes never seen
+    symbols = np.full(257, len(seen), np.int64)  # the last symbol stands for all bytes never seen
     symbols[seen] = np.arange(len(seen))
     n = len(seen) + 1
-    max_contexts = max_costs // (n * len(languages))
     packed = np.zeros(len(grams), np.int64)
     for k in range(ORDER, -1, -1):
         packed = packed * n + symbols[(grams >> (8 * k)) & 255]
     index = np.searchsorted(np.array(languages, object).astype(str), names.astype(str))
 
-    # Row 0 is the empty context; a longer context starts from its suffix's row.
-    rows = [np.full((1, n, len(languages)), 8.0, np.float32)]
-    suffix_row = {0: np.zeros(1, np.int32)}
-    made = 0
+    known = np.zeros(1, np.int32)  # number of the longest known context by its last symbols
+    made, shorter, lower = 0, np.empty(0, np.int64), np.empty(0)
+    parts = []
     for order in range(ORDER + 1):
         keys, where = np.unique(packed % n ** (order + 1), return_inverse=True)
         table = np.zeros((len(keys), len(languages)))
         np.add.at(table, (where, index), counts)
-        context, symbol = keys // n, keys % n
-        names_here, group = np.unique(context, return_inverse=True)
-        total = np.zeros((len(names_here), len(languages)))
+        context, group = np.unique(keys // n, return_inverse=True)
+        total, kinds = np.zeros((2, len(context), len(languages)))
         np.add.at(total, group, table)
-        if order and len(names_here) > (room := max(0, max_contexts - made)):
-            keep = np.zeros(len(names_here), bool)
-            keep[np.argsort(-total.sum(1), kind="stable")[:room]] = True
-        else:
-            keep = np.ones(len(names_here), bool)
-        kinds = np.zeros_like(total)
         np.add.at(kinds, group, table > 0)
-        if order == 0:
-            lower = rows[0]
-        else:
-            lower = np.concatenate(rows)[suffix_row[order - 1][names_here % n ** (order - 1)]]
         with np.errstate(divide="ignore", invalid="ignore"):
             escape = np.where(total > 0, -np.log2(kinds / (total + kinds)), 0.0)
-            cost = lower + escape[:, None, :].astype(np.float32)
             own = -np.log2(table / (total + kinds)[group])
-        hit = table > 0
-        at, language = np.nonzero(hit)
-        cost[group[at], symbol[at], language] = own[at, language]
-        if order == 0:
-            rows = [cost]
-            continue
-        numbers = np.cumsum(keep) - 1 + sum(len(r) for r in rows)
-        known = np.tile(suffix_row[order - 1], n)  # context of `order` symbols -> row of its suffix
-        known[names_here[keep]] = numbers[keep]
-        suffix_row[order] = known.astype(np.int32)
-        rows.append(cost[keep])
-        made += int(keep.sum())
-    return ContextModel(languages, symbols.astype(np.int32), suffix_row[ORDER], np.concatenate(rows))
+        # What follows a context was also seen after the context's suffix.
+        below = lower[np.searchsorted(shorter, keys % n ** order)] if order else 8.0
+        cost = np.where(table > 0, own, below + escape[group])
+        suffix = known[context % n ** (order - 1)] if order else np.zeros(1, np.int32)
+        parts.append(((made + group) * n + keys % n, cost.astype(np.float32), escape.astype(np.float32), suffix))
+        if order:
+            known = np.tile(known, n)
+            known[context] = made + np.arange(len(context))
+        made, shorter, lower = made + len(context), keys, cost
+    return ContextModel(languages, symbols.astype(np.int32), known, *[np.concatenate(p) for p in zip(*parts)])
+
+
+def _byte_costs(model: ContextModel, context: np.ndarray, symbols: np.ndarray, n: int) -> np.ndarray:
+    """Bits of each symbol after its context, by language."""
+    bits = np.zeros((len(symbols), len(model.languages)))
+    left = np.arange(len(symbols))
+    while len(left):
+        gram = context.astype(np.int64) * n + symbols[left]
+        at = np.minimum(np.searchsorted(model.grams, gram), len(model.grams) - 1)
+        found = model.grams[at] == gram
+        bits[left[found]] += model.costs[at[found]]
+        left, context = left[~found], context[~found]
+        bits[left] += model.escapes[context]
+        bits[left[context == 0]] += 8.0
+        left, context = left[context > 0], model.suffix[context[context > 0]]
+    return bits
 
 
 def code_lengths(model: ContextModel, column: pa.Array) -> np.ndarray:
     """Bits that each language needs for each whole text."""
-    n = model.costs.shape[1]
-    flat = model.costs.reshape(-1, len(model.languages))
+    n = int(model.symbols[-1]) + 1
     out = np.zeros((len(column), len(model.languages)))
     for block in text_blocks(column, _PIECE):
         for low in range(0, len(block.data), _PIECE):  # a long text is summed piece by piece
@@ -185,7 +186,7 @@ def code_lengths(model: ContextModel, column: pa.Array) -> np.ndarray:
                 before[back:] = symbols[:-back]
                 before[place < back] = model.symbols[0]
                 context = context * n + before
-            bits = flat[model.contexts[context].astype(np.int64) * n + symbols].astype(np.float64)
+            bits = _byte_costs(model, model.contexts[context], symbols, n)
             bits[:low - start] = 0
             out[block.first:block.last] += row_sums(bits, offsets)
     return out

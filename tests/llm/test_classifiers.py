@@ -48,6 +48,24 @@ def test_code_lengths_are_those_of_the_context_tree(spark):
         assert np.isclose(language_id.code_lengths(model, pa.array([text]))[0, 0], expected, atol=1e-3)
 
 
+def test_rare_contexts_of_many_languages_are_kept():
+    """Costs stay exact for bytes that only one of many languages has seen after a context."""
+    languages = [f"l{k:03d}" for k in range(150)]
+    texts = [np.frombuffer(("\0\0\0" + chr(97 + k % 26) + chr(97 + k // 26) + "q!").encode(), np.uint8).astype(np.int64) for k in range(150)]
+    grams = np.array([[t[k] | t[k - 1] << 8 | t[k - 2] << 16 | t[k - 3] << 24 for k in range(3, 7)] for t in texts])
+    model = language_id._bake(languages, np.repeat(np.array(languages, object), 4), grams.ravel(), np.ones(600, np.int64))
+    import pyarrow as pa
+    bits = language_id.code_lengths(model, pa.array([bytes(t[3:].tolist()).decode() for t in texts]))
+    assert (bits.argmin(1) == np.arange(150)).all()
+    assert np.allclose(bits.min(1), 4, atol=1e-3)  # one byte seen once after each context
+
+
+def test_only_empty_labelled_texts_give_no_language(spark):
+    frame = spark.createDataFrame([(1, "xx", ""), (2, None, "text")], "doc_id long, lang string, text string")
+    got = language_id.identify(frame, language_id.fit(frame), ["doc_id"]).collect()
+    assert [r.lang_pred for r in got] == ["und", "und"]
+
+
 def test_no_labels_give_no_language(spark):
     frame = spark.createDataFrame([(1, None, "text")], "doc_id long, lang string, text string")
     assert language_id.identify(frame, language_id.fit(frame), ["doc_id"]).first().lang_pred == "und"
