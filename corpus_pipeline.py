@@ -19,7 +19,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learned from the labelled documents themselves. A
     document without a language label gets the predicted one.
     """
-    if docs.where("lang IS NOT NULL AND text IS NOT NULL").isEmpty():
+    if docs.where("lang IS NOT NULL AND text <> ''").isEmpty():
         return docs.where(r"text RLIKE '\\p{L}'")
     found = language_id.identify(docs, language_id.fit(docs), docs.columns)
     predicted = found.columns[len(docs.columns)]
