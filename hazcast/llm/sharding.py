@@ -4,9 +4,10 @@ A directory maps the leading bits of a row's hash to a shard. All rows start in
 one shard; only a shard above the byte limit is split on its next bit, until
 every shard fits. So a split moves no row of any other shard.
 
-The first 40 bits are a hash of the key. The other 24 are a hash of the row's
-place in the input, so rows that share one key can still be split. Call it on
-stored tables, where a row's place is the same whenever it is read.
+The first 40 bits are a hash of the key. If rows that share one key exceed the
+limit together, the other 22 bits are a hash of the row's place in the input,
+so that these rows can be split too. The rows are then stored with their places
+first, as a later read may deal them out differently.
 
 Defined results: null texts have 0 bytes, null keys count as one key. A single
 row above the limit has a shard of its own. An empty table has no shards.
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazcast.llm.links import new_folder
 from hazcast.session import ensure_checkpoint_dir
 
 SHARD_BYTES = 8 << 20
@@ -26,10 +28,14 @@ _BROADCAST_ROWS = 100_000
 
 
 def _hash(key: str) -> Column:
-    """62 bits: 40 of the key, then 22 of the row's place."""
+    """62 bits: 40 of the key, then zeros for the row's place."""
     own = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit("shard")), 64 - _KEY_BITS)
-    place = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - (_BITS - _KEY_BITS))
-    return F.shiftleft(own, _BITS - _KEY_BITS).bitwiseOR(place)
+    return F.shiftleft(own, _BITS - _KEY_BITS)
+
+
+def _place() -> Column:
+    """22 bits of the row's place in the table. Places may differ when the table is read again."""
+    return F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - (_BITS - _KEY_BITS))
 
 
 def directory(rows: DataFrame, limit: int) -> DataFrame:
@@ -72,9 +78,19 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, key: str = "doc_id"
     taken = set(docs.columns)
     hashed, shard, size = (next(n for k in range(9) if (n := name + "_" * k) not in taken)
                            for name in ("hash", "shard", "shard_bytes"))
+
+    def sizes(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col(hashed).alias("hash"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"))
+
     rows = docs.withColumn(hashed, _hash(key))
-    sizes = docs.select(_hash(key).alias("hash"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"))
-    shards = directory(sizes, limit)
+    shards = directory(sizes(rows), limit)
+    full = shards.where((F.col("depth") == _BITS) & (F.col("bytes") > limit)).select(F.col("low").alias("hash"))
+    if not full.isEmpty() and not sizes(rows).join(full, "hash").groupBy("hash").count().where("count > 1").isEmpty():
+        # Rows of one key must part. Their places are stored, so that no row changes its place later.
+        stored = new_folder(docs.sparkSession)
+        rows.withColumn(hashed, F.col(hashed).bitwiseOR(_place())).write.parquet(stored)
+        rows = docs.sparkSession.read.parquet(stored)
+        shards = directory(sizes(rows), limit)
     found = shards.agg(F.min("depth"), F.count("*")).first()
     top = _BITS - (found[0] or 0)
     shards = shards.select(F.expr(f"shiftright(low, {top})").alias("__top"), "low", "high",
