@@ -4,9 +4,10 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from hazcast.llm import embedding_dedup, jaccard_join
-from hazcast.llm.links import connected_components, local_labels
+from hazcast.llm.links import connected_components, linked_groups, local_labels
 
 
 def made_up_texts(seed=1):
@@ -91,3 +92,11 @@ def test_local_labels_name_the_smallest_row_of_each_group():
             for a, b in zip(left, right):
                 expected[a] = expected[b] = min(expected[a], expected[b])
         assert list(local_labels(rows, left, right)) == expected
+
+
+def test_long_chains_keep_plans_of_known_size(spark):
+    ids = spark.range(300)
+    groups = linked_groups(ids.select(F.xxhash64("id").alias("a"), F.xxhash64(F.col("id") + 1).alias("b")))
+    assert groups.count() == 301
+    assert groups.select("component").distinct().count() == 1
+    assert groups._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2 ** 63
