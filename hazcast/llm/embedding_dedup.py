@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazcast.llm.links import connected_components, local_labels, new_folder, pair_cells, whole_groups
+from hazcast.llm.links import connected_components, local_labels, new_folder, pair_cells, stored, whole_groups
 from hazcast.session import ensure_checkpoint_dir
 
 COSINE = 0.95
@@ -118,15 +118,15 @@ def _gather(vectors: DataFrame, size: int, rows: int, cosine: float, recall: flo
     rounds = 0
     reach = math.cos(2 * math.acos(cosine))
     while not rounds or not open_.isEmpty():
-        buckets = open_.groupBy("path").agg(F.count("*").alias("n"), F.min("node").alias("leader")).where("n > 1").checkpoint()
-        met = open_.join(buckets, "path").join(vectors, "node").checkpoint()
+        buckets = stored(open_.groupBy("path").agg(F.count("*").alias("n"), F.min("node").alias("leader")).where("n > 1"))
+        met = stored(open_.join(buckets, "path").join(vectors, "node"))
         small = (met.where(F.col("n") <= SMALL_BUCKET).select("path", "node", "vector")
                  .repartition("path").sortWithinPartitions("path").mapInArrow(_brute_force(cosine), "a long, b long"))
         leaders = (buckets.where(F.col("n") > SMALL_BUCKET).select("path", F.col("leader").alias("node"))
                    .join(vectors, "node").select("path", F.col("vector").alias("lead")))
         dot = F.aggregate(F.zip_with("vector", "lead", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
-        large = (met.where(F.col("n") > SMALL_BUCKET).join(leaders, "path").where("node <> leader")
-                 .select("path", "node", "leader", dot.alias("near")).checkpoint())
+        large = stored(met.where(F.col("n") > SMALL_BUCKET).join(leaders, "path").where("node <> leader")
+                       .select("path", "node", "leader", dot.alias("near")))
         near = large.where(F.col("near") >= reach - 1e-9).select("node", "leader")
         small.union(near).distinct().write.mode("append").parquet(edges)
         open_ = large.where(F.col("near") < cosine).select("node", "path")

@@ -32,9 +32,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazcast.llm.links import linked_groups, local_labels, pair_cells, whole_groups
+from hazcast.llm.links import linked_groups, local_labels, pair_cells, stored, whole_groups
 from hazcast.llm.textbytes import mixed, row_sums, shingles_of, text_blocks, words_of
-from hazcast.session import ensure_checkpoint_dir
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -121,20 +120,20 @@ def _gather(sets: DataFrame, runs: int) -> DataFrame:
         split = (open_.withColumn("way", F.explode(F.sequence(F.lit(1), F.lit(ways))))
                  .select(F.xxhash64("path", "way", *picked).alias("path"), "node"))
         if small:
-            split = split.checkpoint()
+            split = stored(split)
         order = F.xxhash64("node")
         leaders = [F.min("node"), F.max("node"), F.min_by("node", order), F.max_by("node", order)]
-        buckets = (split.groupBy("path").agg(F.count("*").alias("n"), F.array(*leaders).alias("leaders"))
-                   .where("n > 1").checkpoint())
+        buckets = stored(split.groupBy("path").agg(F.count("*").alias("n"), F.array(*leaders).alias("leaders"))
+                         .where("n > 1"))
         small.append(split.join(buckets.where(F.col("n") <= SMALL_BUCKET).select("path"), "path"))
 
         crowded = buckets.where(F.col("n") > SMALL_BUCKET)
-        leads = (crowded.select("path", F.explode(F.array_distinct("leaders")).alias("node")).join(sets, "node")
-                 .groupBy("path").agg(F.collect_list(F.struct("node", "tokens")).alias("leads")).checkpoint())
-        large = (split.join(crowded.select("path"), "path").join(sets, "node").join(leads, "path")
-                 .select("path", "node", F.transform("leads", tie).alias("ties"))
-                 .select("path", "node", F.exists("ties", lambda t: t["same"] >= CLOSE * TOKENS).alias("closed"),
-                         F.filter("ties", lambda t: t["same"] >= GATHER * TOKENS)["leader"].alias("near")).checkpoint())
+        leads = stored(crowded.select("path", F.explode(F.array_distinct("leaders")).alias("node")).join(sets, "node")
+                       .groupBy("path").agg(F.collect_list(F.struct("node", "tokens")).alias("leads")))
+        large = stored(split.join(crowded.select("path"), "path").join(sets, "node").join(leads, "path")
+                       .select("path", "node", F.transform("leads", tie).alias("ties"))
+                       .select("path", "node", F.exists("ties", lambda t: t["same"] >= CLOSE * TOKENS).alias("closed"),
+                               F.filter("ties", lambda t: t["same"] >= GATHER * TOKENS)["leader"].alias("near")))
         near.append(large.select(F.col("node").alias("a"), F.explode("near").alias("b")))
         rest = large.where("NOT closed").select("node", "path")
         if rest.isEmpty():
@@ -191,13 +190,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIM
     doc_id, class_id (smallest id among rows of the same shingle set), group_id
     (smallest id reachable over links) and n_links (other rows linked directly).
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    sketches = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-                .mapInArrow(_sketch(words), "doc_id long, text_key long, node long, tokens array<int>").checkpoint())
+    sketches = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+                      .mapInArrow(_sketch(words), "doc_id long, text_key long, node long, tokens array<int>"))
     first = F.min(F.struct("doc_id", "text_key"))
-    classes = (sketches.where("node IS NOT NULL").groupBy("node")
-               .agg(F.count("*").alias("copies"), F.min("doc_id").alias("class_id"), first.alias("first"),
-                    F.first("tokens").alias("tokens")).checkpoint())
+    classes = stored(sketches.where("node IS NOT NULL").groupBy("node")
+                     .agg(F.count("*").alias("copies"), F.min("doc_id").alias("class_id"), first.alias("first"),
+                          F.first("tokens").alias("tokens")))
     # Two splits are allowed for; deeper paths branch as often as they lose a pair.
     runs = math.ceil(math.log(1 - recall) / math.log(1 - similarity ** 2))
     gathered = linked_groups(_gather(classes.select("node", "tokens"), runs))
@@ -208,19 +206,19 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIM
              .join(members, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key")))
              .select("node", "component", "copies", "text").dropDuplicates(["node"]))
     cells = pair_cells(texts, "component", "node", CELL_ROWS, gathered)
-    checked = (cells.select("cell", "node", "copies", "block", "across", "text")
-               .repartition("cell").sortWithinPartitions("cell")
-               .mapInArrow(_compare(words, similarity), "a long, b long, linked long").checkpoint())
+    checked = stored(cells.select("cell", "node", "copies", "block", "across", "text")
+                     .repartition("cell").sortWithinPartitions("cell")
+                     .mapInArrow(_compare(words, similarity), "a long, b long, linked long"))
 
     links = checked.groupBy("a").agg(F.sum("linked").alias("linked")).withColumnRenamed("a", "node")
     groups = linked_groups(checked.select("a", "b"))
     named = classes.select("node", "class_id", "copies")
-    grouped = groups.join(named, "node").join(links, "node", "left").checkpoint()
-    least = grouped.groupBy("component").agg(F.min("class_id").alias("group_id")).checkpoint()
+    grouped = stored(groups.join(named, "node").join(links, "node", "left"))
+    least = stored(grouped.groupBy("component").agg(F.min("class_id").alias("group_id")))
     linked = grouped.join(least, "component").select("node", "group_id", "linked")
-    found = (named.join(linked, "node", "left").where("copies > 1 OR linked > 0")
-             .select("node", "class_id", F.coalesce("group_id", "class_id").alias("group_id"),
-                     (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")).checkpoint())
+    found = stored(named.join(linked, "node", "left").where("copies > 1 OR linked > 0")
+                   .select("node", "class_id", F.coalesce("group_id", "class_id").alias("group_id"),
+                           (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")))
     return (sketches.select("doc_id", "node").join(found, "node", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("group_id", "doc_id").alias("group_id"),
