@@ -1,5 +1,6 @@
 """Plan shape: no Python in query plans, no single-task step over raw rows."""
 
+import pyarrow as pa
 import pytest
 
 from hazcast.plans import forecasts, grid, series, storms, training
@@ -78,8 +79,12 @@ def test_forecast_merge_combines_issues_before_its_shuffle(spark):
 
 def test_newest_file_per_cell_combines_copies_before_its_shuffle(spark):
     from hazcast.operators import grid as G
+    from hazcast.operators.cells import _pack_all
     from hazcast.sources import tables
     folder = tables_dir("sf0.001")
     files = G.usable_files(tables.grid_files(spark, folder), grid.GRID_FOLDER)
     kept = G.latest_cell_values(tables.rain_grid(spark, folder).select(*G.GRID_COLUMNS), files)
-    assert _combines_before_shuffle(physical_plan(kept), "collect_set"), physical_plan(kept)
+    lines = [line.strip() for line in physical_plan(kept).splitlines()]
+    assert any("Exchange" in line and "MapInArrow _pack_all" in below for line, below in zip(lines, lines[1:])), lines
+    row = pa.RecordBatch.from_pylist([{"cell_part": 0, "lat": 1.0, "lon": 2.0, "obs_time": 3, "rain": None}])
+    assert [packed.column("rain").to_pylist() for packed in _pack_all(iter([row, row, row]))] == [[[None]]]
